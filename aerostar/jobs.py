@@ -505,3 +505,70 @@ JOIN dim_airline a ON f.airline_key = a.airline_key
 JOIN dim_cabin c ON f.cabin_key = c.cabin_key
 GROUP BY a.airline_name, c.cabin_class
 """
+
+
+# Streams -----------------------------------------------------------------------------------
+# Each stream job treats ``tables_dir`` as the landing folder of delivered files, runs until
+# every file present has been processed, and returns the table it maintains.
+
+
+def _stream_paths(spark: SparkSession, tables_dir: str, label: str):
+    from aerostar.streaming.deliveries import StreamPaths
+
+    root = new_run_folder(spark, label)
+    return StreamPaths(landing=tables_dir, output=f"{root}/tables", checkpoint=f"{root}/checkpoints")
+
+
+def stream_align_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aligned staging table kept current by a stream over landed deliveries."""
+    from aerostar.streaming import deliveries
+
+    paths = _stream_paths(spark, tables_dir, "stream-align")
+    deliveries.run_align_stream(spark, paths)
+    return deliveries.read_epochs(spark, f"{paths.output}/aligned").select(*staging.ALIGNED_COLUMNS)
+
+
+def stream_load_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts with natural values appended by a stream over landed deliveries."""
+    from aerostar.streaming import deliveries
+
+    paths = _stream_paths(spark, tables_dir, "stream-load")
+    deliveries.run_load_stream(spark, paths)
+    return deliveries.read_epochs(spark, f"{paths.output}/facts").select(*RESOLVED_COLUMNS)
+
+
+def stream_passenger_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passenger dimension upserted by a stream over landed deliveries."""
+    from aerostar.streaming import deliveries
+
+    paths = _stream_paths(spark, tables_dir, "stream-passengers")
+    deliveries.run_load_stream(spark, paths)
+    return deliveries.read_epochs(spark, f"{paths.output}/dim_passenger").select(*PASSENGER.stored_columns)
+
+
+def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct flight lines per cleaned status, counted as deliveries land."""
+    from aerostar.streaming import deliveries
+
+    paths = _stream_paths(spark, tables_dir, "stream-status")
+    deliveries.run_status_counts(spark, paths)
+    return deliveries.summed_counts(spark, f"{paths.output}/status_counts", "status", "flights")
+
+
+def stream_hourly_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings per booking hour with a three-day watermark."""
+    from aerostar.streaming import deliveries
+
+    paths = _stream_paths(spark, tables_dir, "stream-hourly")
+    deliveries.run_hourly_bookings(spark, paths)
+    return deliveries.summed_counts(spark, f"{paths.output}/hourly_bookings", "window_start", "bookings")
+
+
+def stream_late_line_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per flight line received more than thirty days after departure."""
+    from aerostar.streaming import deliveries
+
+    paths = _stream_paths(spark, tables_dir, "stream-late")
+    deliveries.run_late_alerts(spark, paths)
+    return deliveries.read_epochs(spark, f"{paths.output}/late_alerts").select(
+        "batch_id", "line_no", "record_id", "departure_datetime", "received_at", "days_late")
