@@ -572,3 +572,27 @@ def stream_late_line_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     deliveries.run_late_alerts(spark, paths)
     return deliveries.read_epochs(spark, f"{paths.output}/late_alerts").select(
         "batch_id", "line_no", "record_id", "departure_datetime", "received_at", "days_late")
+
+
+# Models -----------------------------------------------------------------------------------
+
+
+def predict_cancellation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance of cancellation for held-out lines, learned from pre-departure attributes."""
+    from aerostar.plans import models
+
+    return models.predict_cancellation(prepare_lines(spark, tables_dir).accepted)
+
+
+def predict_delay_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay minutes for held-out delayed lines, learned from pre-departure attributes."""
+    from aerostar.plans import models
+
+    return models.predict_delay_minutes(prepare_lines(spark, tables_dir).accepted)
+
+
+def passenger_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passengers clustered by travel behaviour into a few segments."""
+    from aerostar.plans import models
+
+    return models.passenger_segments(_star(spark, tables_dir))
