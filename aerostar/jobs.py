@@ -596,3 +596,22 @@ def passenger_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     from aerostar.plans import models
 
     return models.passenger_segments(_star(spark, tables_dir))
+
+
+def jdbc_round_trip(spark: SparkSession, tables_dir: str, url: str | None = None,
+                    properties: dict | None = None) -> DataFrame:
+    """Write the loaded star tables to a database in batches and read them back.
+
+    Without ``url``, uses an in-memory Derby database that lives inside this
+    Spark process (no server, no port), which suits a local check.
+    """
+    import uuid
+
+    from aerostar.sources.jdbc import round_trip
+
+    star = _star(spark, tables_dir)
+    url = url or f"jdbc:derby:memory:aerostar_{uuid.uuid4().hex[:8]};create=true"
+    properties = properties or {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    tables = {spec.table: (star.dim(spec.table), spec.key) for spec in SIMPLE_DIMS}
+    tables["fact_flight"] = (star.fact, "fact_key")
+    return round_trip(tables, url, properties)

@@ -124,3 +124,14 @@ def test_second_append_reuses_members(spark, star):
     assert again.dims["dim_passenger"].new_rows == 0
     skipped = load.load_new_deliveries(lines, airlines, passengers, stored_facts)
     assert skipped.fact.count() == 0
+
+
+def test_jdbc_round_trip_keeps_every_row(star):
+    from aerostar.sources.jdbc import round_trip
+
+    url = "jdbc:derby:memory:aerostar_golden;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    result = round_trip({"dim_airline": (star.dim("dim_airline"), "airline_key"),
+                         "fact_flight": (star.fact, "fact_key")}, url, props)
+    assert {(r["table_name"], r["rows_written"], r["rows_read"], r["identical"]) for r in result.collect()} == {
+        ("dim_airline", 3, 3, True), ("fact_flight", 6, 6, True)}
