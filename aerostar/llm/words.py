@@ -24,6 +24,12 @@ class WordHashes(dict):
     def of(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
 
+    @staticmethod
+    def whole(hashes: np.ndarray) -> int:
+        """Signed 64-bit hash of a sequence of word hashes."""
+        value = xxhash.xxh3_64_intdigest(hashes.tobytes())
+        return value - (1 << 64) if value >> 63 else value
+
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection)."""
