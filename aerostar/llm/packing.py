@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from aerostar.llm.storage import stored
 from aerostar.llm.tokens import encoder
-from aerostar.llm.words import mixed
 
 WINDOW = 2048
 #: Documents and tokens of one shard of the index at most.
@@ -34,20 +33,27 @@ _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 
 
 def _terms(ids: np.ndarray) -> np.ndarray:
-    return (ids[:-1].astype(np.uint64) << np.uint64(32)) | ids[1:]
+    """Pairs of neighbouring tokens as 32-bit numbers (exact for ids of 16 bits, hashed for others)."""
+    return (ids[:-1].astype(np.uint32) << np.uint32(16)) ^ ids[1:]
+
+
+def _width(ranks: bytes) -> type:
+    """Smallest integer type that holds every id of a vocabulary."""
+    return np.uint16 if ranks.count(b"\n") < 65_535 else np.uint32
 
 
 def encoded(docs: DataFrame, ranks: bytes, end_id: int) -> DataFrame:
-    """``doc_id``, ``ids`` (32-bit little-endian, with ``end_id`` last) and ``trait``, which deals documents to shards."""
+    """``doc_id``, ``ids`` (as bytes, with ``end_id`` last) and ``trait``, which deals documents to shards."""
+    width = _width(ranks)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(ranks).encode_ordinary
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*(encode(text) if text else ()), end_id], dtype=np.uint32)
-                terms = _terms(ids)
-                rows.append((ids.tobytes(), int(mixed(terms).min() >> np.uint64(1)) if len(terms) else 0))
+                ids = np.array([*(encode(text) if text else ()), end_id], dtype=width)
+                terms = _terms(ids) * np.uint32(0x9E3779B1)
+                rows.append((ids.tobytes(), int(terms.min()) if len(terms) else 0))
             yield pd.DataFrame(rows, columns=["ids", "trait"]).assign(doc_id=batch["doc_id"].to_numpy())[["doc_id", "ids", "trait"]]
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInPandas(
@@ -58,34 +64,35 @@ class Index:
     """BM25 over the documents of a shard."""
 
     def __init__(self, documents: list[np.ndarray]):
-        per_document = [np.unique(_terms(ids), return_counts=True) for ids in documents]
         self.size = len(documents)
-        terms = np.concatenate([t for t, _ in per_document])
-        counts = np.concatenate([c for _, c in per_document]).astype(np.float32)
-        owners = np.repeat(np.arange(self.size), [len(t) for t, _ in per_document])
-        order = np.argsort(terms, kind="stable")
-        ranked = terms[order]
-        first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])) if len(ranked) else np.empty(0, dtype=np.int64)
-        frequency = np.diff(np.append(first, len(ranked)))
-        shared = frequency > 1  # a term of one document leads nowhere
-        keep = np.repeat(shared, frequency)
-        self.owners = owners[order][keep]
-        self.starts = np.append(0, np.cumsum(frequency[shared]))
+        # One sorted list of (term, document); its runs give the counts.
+        postings = np.sort(np.concatenate([_terms(ids).astype(np.uint64) << np.uint64(16) | np.uint64(k) for k, ids in enumerate(documents)]))
+        first = np.flatnonzero(np.append(True, postings[1:] != postings[:-1])[: len(postings)])
+        tf = np.diff(np.append(first, len(postings))).astype(np.float32)
+        postings = postings[first]
+        terms, owners = (postings >> np.uint64(16)).astype(np.uint32), postings.astype(np.uint16)
+        first = np.flatnonzero(np.append(True, terms[1:] != terms[:-1])[: len(terms)])
+        frequency = np.diff(np.append(first, len(terms)))
+        keep = np.repeat(frequency > 1, frequency)  # a term of one document leads nowhere
+        frequency = frequency[frequency > 1]
+        self.owners, tf = owners[keep], tf[keep]
+        self.starts = np.append(0, np.cumsum(frequency))
         lengths = np.array([len(d) for d in documents], dtype=np.float32)
-        tf = counts[order][keep]
-        idf = np.log1p((self.size - frequency[shared] + 0.5) / (frequency[shared] + 0.5))
-        norm = K1 * (1 - B + B * lengths[self.owners] / lengths.mean())
-        number = np.repeat(np.arange(len(idf)), frequency[shared])
-        self.weights = idf[number] * tf * (K1 + 1) / (tf + norm)
-        # The same postings by document, the heaviest terms first.
-        by_owner = np.lexsort((-self.weights, self.owners))
-        self.terms, self.ends = number[by_owner], np.searchsorted(self.owners[by_owner], np.arange(self.size + 1))
+        norm = (K1 * (1 - B + B * lengths / lengths.mean())).astype(np.float32)
+        idf = np.log1p((self.size - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
+        self.weights = np.repeat(idf, frequency) * tf * np.float32(K1 + 1) / (tf + norm[self.owners])
+        # The same postings by document.
+        self.places = np.argsort(self.owners, kind="stable").astype(np.int32)
+        self.ends = np.append(0, np.cumsum(np.bincount(self.owners, minlength=self.size)))
 
     def neighbours(self, document: int) -> np.ndarray:
         """Documents by falling relevance to the given one; those without a common term are left out."""
-        query = self.terms[self.ends[document] : self.ends[document + 1]][:QUERY_TERMS]
-        if not len(query):
-            return query
+        own = self.places[self.ends[document] : self.ends[document + 1]]
+        if len(own) > QUERY_TERMS:
+            own = own[np.argpartition(-self.weights[own], QUERY_TERMS)[:QUERY_TERMS]]
+        if not len(own):
+            return own
+        query = np.searchsorted(self.starts, own, side="right") - 1
         places = np.concatenate([np.arange(self.starts[t], self.starts[t + 1]) for t in query])
         scores = np.bincount(self.owners[places], self.weights[places], minlength=self.size)
         found = np.flatnonzero(scores)
@@ -160,14 +167,16 @@ def pack(docs: DataFrame, ranks: bytes, end_id: int = 1) -> DataFrame:
     partition is fixed by their content, so a task that runs again packs them in the same way.
     """
 
+    width = _width(ranks)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         windows = _Windows(TaskContext.get().partitionId() << 40)
         shard: list[tuple] = []
         tokens = 0
         for batch in batches:
             for doc_id, data in zip(batch["doc_id"], batch["ids"]):
-                shard.append((None if pd.isna(doc_id) else int(doc_id), np.frombuffer(data, dtype=np.uint32)))
-                tokens += len(data) // 4
+                shard.append((None if pd.isna(doc_id) else int(doc_id), np.frombuffer(data, dtype=width)))
+                tokens += len(shard[-1][1])
                 if len(shard) == SHARD_DOCUMENTS or tokens >= SHARD_TOKENS:
                     _pack_shard(shard, windows)
                     open_ids = windows.sequence

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostar.llm import embeddings, language_model, line_dedup, ngram_join, packing, quality, token_counts, toxicity, warc
+from aerostar.llm import byte_bpe, embeddings, language_model, line_dedup, ngram_join, packing, quality, token_counts, toxicity, warc
 from aerostar.llm.storage import stored
 from aerostar.llm.tokens import rank_file
 
@@ -34,6 +34,15 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity.score(docs, model).select("doc_id", _in_held_out_fold().alias("held_out"), "score", "predicted")
 
 
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded by the multilingual vocabulary and decoded again, as digests of both."""
+    ranks = rank_file("byte_bpe_multi_50k.tiktoken")
+    encoded = byte_bpe.encode(_table(spark, tables_dir, "documents"), ranks)
+    return byte_bpe.decode(encoded, ranks).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def token_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document length in tokens, taken as a context limit: totals at, above and cut to it."""
     lengths = token_counts.token_lengths(_table(spark, tables_dir, "documents"), rank_file(TOKENIZER))
