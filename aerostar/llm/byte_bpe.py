@@ -26,7 +26,7 @@ class _WordCodes(dict):
 
     def __init__(self, ranks: bytes):
         super().__init__()
-        self.merge = encoder(ranks).encode_single_piece
+        self.merge = encoder(ranks).encode_ordinary  # a word on its own is not split again
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:

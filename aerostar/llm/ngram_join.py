@@ -29,7 +29,7 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostar.llm.components import connected_components
@@ -39,8 +39,11 @@ from aerostar.llm.words import WordHashes, shingle_hashes
 
 #: Documents that are joined in one task at most.
 REGION_SIZE = 512
+#: Shingles whose documents are counted, as a multiple of those that a prefix takes: with
+#: this many, nearly every original text has enough shingles of its own among them.
+COUNTED = 2.5
 #: Times that a region is cut before its documents are compared in blocks.
-LEVELS = 4
+LEVELS = 2
 PIVOTS = 8
 
 
@@ -56,7 +59,7 @@ def _prefix(size: int, t: Fraction) -> int:
 def _sketches(docs: DataFrame, id_col: str, text_col: str, width: int, t: Fraction) -> DataFrame:
     """Per document: set size, set fingerprint, the shingles of a fixed share of all
     possible hashes (``counted``), and as many others as the prefix may still need."""
-    limit = np.uint64(min(1.0, 1.5 * float(1 - t)) * (2**64 - 2**11))
+    limit = np.uint64(min(1.0, COUNTED * float(1 - t)) * (2**64 - 2**11))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -191,28 +194,43 @@ def similar_documents(docs: DataFrame, similarity: float, width: int, id_col: st
     # One document stands for each set of shingles.
     items = sketches.join(classes, "print").where("doc = node").select(
         "node", F.xxhash64("print").alias("item"), "n_shingles", F.size("counted").alias("n_counted"), "counted", "others")
-    items = stored(items, "representatives")
-    counted = items.select("node", "item", "n_shingles", "n_counted", F.explode("counted").alias("pivot"))
+    counted = items.select("item", F.explode("counted").alias("pivot"))
     shared = counted.groupBy("pivot").agg(F.count("*").alias("documents")).where("documents > 1")
+    held = counted.join(shared, "pivot").groupBy("item").agg(F.sort_array(F.collect_list(F.struct("documents", "pivot"))).alias("held"))
     rare = (
-        counted.join(shared, "pivot").groupBy("node", "item", "n_shingles", "n_counted")
-        .agg(F.sort_array(F.collect_list(F.struct("documents", "pivot"))).alias("held"))
+        sketches.join(classes, "print").where("doc = node")
+        .select("node", F.xxhash64("print").alias("item"), "n_shingles", F.size("counted").alias("n_counted")).join(held, "item")
         .withColumn("take", F.expr(f"cast({_exact_prefix(t)} - (n_counted - size(held)) as int)"))
-        .where("take > 0").select("node", F.explode(F.expr("slice(held, 1, take).pivot")).alias("pivot")))
-    placed = stored(rare.union(items.select("node", F.explode("others").alias("pivot"))), "pivots")
-    first = placed.groupBy("pivot").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
-    touching = placed.join(first, "pivot").select("node", "first").distinct()
-    merged = connected_components(touching)
+        .where("take > 0").select("node", "n_shingles", F.explode(F.expr("slice(held, 1, take).pivot")).alias("pivot")))
+    placed = rare.union(items.select("node", "n_shingles", F.explode("others").alias("pivot")))
+    # Similar sets have similar sizes: a gap in the sizes around a pivot parts its region.
+    by_size = Window.partitionBy("pivot").orderBy("n_shingles", "node")
+    gap = F.lag("n_shingles").over(by_size) * t.denominator < F.col("n_shingles") * t.numerator
+    placed = placed.withColumn("gap", F.coalesce(gap, F.lit(False)).cast("int")).withColumn("part", F.sum("gap").over(by_size))
+    placed = stored(placed.select("node", F.xxhash64("pivot", "part").alias("pivot")), "pivots")
+    first = placed.groupBy("pivot").agg(
+        F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
+    # Copies share most of their pivots; of pivots with the same documents one is enough.
+    first = first.where("first != last").groupBy("first", "last", "n", "nodes").agg(F.min("pivot").alias("pivot")).select("pivot", "first")
+    touching = stored(placed.join(first, "pivot").select("node", "first", "pivot"), "pivots-met")
+    merged = connected_components(touching.select("node", "first"))
     regions = merged.union(merged.select(F.col("component").alias("node"), "component").distinct()).withColumnRenamed("component", "region")
+    # Too many documents may hang together by chance: then each pivot keeps its own region.
+    large = regions.groupBy("region").agg(F.count("*").alias("n")).where(F.col("n") > region_size).select("region")
+    apart = regions.join(large, "region").select("node").join(touching, "node").select(F.xxhash64("pivot").alias("region"), "node")
+    regions = regions.join(large, "region", "left_anti").union(apart).groupBy("node").agg(F.collect_set("region").alias("regions"))
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            own = [shingle_hashes(text, width, hashes).tobytes() for text in batch["text"]]
-            yield pd.DataFrame({"region": batch["region"], "node": batch["node"], "shingles": own, "core": -1})
+            rows = []
+            for node, text, regions in zip(batch["node"], batch["text"], batch["regions"]):
+                own = shingle_hashes(text, width, hashes).tobytes()
+                rows.extend((region, node, own, -1) for region in regions)
+            yield pd.DataFrame(rows, columns=["region", "node", "shingles", "core"])
 
     members = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).cast("binary").alias("text")).join(
-        regions, "node").select("region", "node", "text").mapInPandas(sets, "region long, node long, shingles binary, core long")
+        regions, "node").select("node", "text", "regions").mapInPandas(sets, "region long, node long, shingles binary, core long")
     links = _links(stored(members.where("length(shingles) > 0"), "members"), t, region_size)
     # Rows that repeat an id with another text connect what their texts are linked to.
     repeated = (
