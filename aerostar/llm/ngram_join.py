@@ -123,20 +123,32 @@ def _cut(members: DataFrame, sizes: DataFrame, t: Fraction, level: int) -> tuple
         members.join(sizes, "region").where((F.col("core") < 0) & (place <= PIVOTS / F.col("open")))
         .groupBy("region").agg(F.collect_list(F.struct("node", "shingles")).alias("pivots")))
 
+    def measured(a: np.ndarray, b: np.ndarray) -> tuple[float, bool]:
+        common = len(np.intersect1d(a, b, assume_unique=True))
+        union = len(a) + len(b) - common
+        return 1 - common / union, t.denominator * common >= t.numerator * union
+
+    def apart(pivots) -> list[tuple[int, np.ndarray]]:
+        """The pivots without those close to an earlier one: they would share their documents."""
+        chosen: list[tuple[int, np.ndarray]] = []
+        for pivot in sorted(pivots, key=lambda p: p["node"]):
+            own = np.frombuffer(pivot["shingles"], dtype=np.uint64)
+            if all(measured(own, other)[0] > 4 * reach for _, other in chosen):
+                chosen.append((pivot["node"], own))
+        return chosen
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known: tuple = (None, None)
         for batch in batches:
             rows = []
             for region, node, data, core, pivots in batch.itertuples(index=False):
                 if pivots is None or not len(pivots):
                     rows.append((region, node, data, core, None))
                     continue
+                if known[0] != region:
+                    known = region, apart(pivots)
                 own = np.frombuffer(data, dtype=np.uint64)
-                far = []
-                for pivot in pivots:
-                    other = np.frombuffer(pivot["shingles"], dtype=np.uint64)
-                    common = len(np.intersect1d(own, other, assume_unique=True))
-                    union = len(own) + len(other) - common
-                    far.append((1 - common / union, t.denominator * common >= t.numerator * union, pivot["node"]))
+                far = [(*measured(own, other), pivot) for pivot, other in known[1]]
                 nearest = min(far)
                 for distance, linked, pivot in far:
                     if distance <= nearest[0] + 2 * reach + 1e-9:
