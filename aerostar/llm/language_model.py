@@ -95,36 +95,30 @@ def score_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
         if room < 0:
             break
         least = 1 << row["power"]
-    frequent = scores.where(F.col("n") >= least).select("gram", "score").toPandas().sort_values("gram")
-    shared = docs.sparkSession.sparkContext.broadcast((frequent["gram"].to_numpy(np.int64), frequent["score"].to_numpy(np.float64)))
+    frequent = scores.where(F.col("n") >= least).select("gram", "score").toArrow().sort_by("gram")
+    shared = docs.sparkSession.sparkContext.broadcast((frequent["gram"].to_numpy(), frequent["score"].to_numpy()))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(ranks).encode_ordinary
         known, values = shared.value
         for batch in batches:
+            docs, grams, counts, sums = [], [], [], []
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                grams, counts = np.unique(trigrams(encode(text) if text else []), return_counts=True)
-                at = np.minimum(np.searchsorted(known, grams), max(len(known) - 1, 0))
-                found = known[at] == grams if len(known) else np.zeros(len(grams), dtype=bool)
+                own, n = np.unique(trigrams(encode(text) if text else []), return_counts=True)
+                at = np.minimum(np.searchsorted(known, own), max(len(known) - 1, 0))
+                found = known[at] == own if len(known) else np.zeros(len(own), dtype=bool)
                 # The first row carries what the frequent trigrams add, and the document's length. Its key
                 # is below 0, which no trigram is, and differs between documents.
-                yield pd.DataFrame({
-                    "doc_id": doc, "gram": np.append(-1 - (int(doc) & 0xFFFFFFFF), grams[~found]), "n": np.append(counts.sum(), counts[~found]),
-                    "known": np.append((values[at[found]] * counts[found]).sum(), np.zeros((~found).sum()))})
-
-    def joined(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
-        for frame in run(frames):
-            held.append(frame)
-            size += len(frame)
-            if size > 200_000:
-                yield pd.concat(held, ignore_index=True)
-                held, size = [], 0
-        if held:
-            yield pd.concat(held, ignore_index=True)
+                docs.append(np.full(1 + (~found).sum(), doc))
+                grams += [[-1 - (int(doc) & 0xFFFFFFFF)], own[~found]]
+                counts += [[n.sum()], n[~found]]
+                sums += [[(values[at[found]] * n[found]).sum()], np.zeros((~found).sum())]
+            if docs:
+                yield pd.DataFrame({"doc_id": np.concatenate(docs), "gram": np.concatenate(grams).astype(np.int64),
+                                    "n": np.concatenate(counts).astype(np.int64), "known": np.concatenate(sums)})
 
     exploded = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where(
-        "doc_id is not null").mapInPandas(joined, "doc_id long, gram long, n long, known double")
+        "doc_id is not null").mapInPandas(run, "doc_id long, gram long, n long, known double")
     rare = scores.where(F.col("n") < least).select("gram", "score")
     return (
         exploded.join(rare, "gram", "left").groupBy("doc_id").agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aerostar.session import new_run_folder
 
@@ -16,3 +17,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     folder = f"{new_run_folder(df.sparkSession, label)}/table"
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def sent_if_small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """A stored table of narrow rows, marked for broadcast if it has at most ``most_rows``.
+
+    A larger one is joined by a shuffle, with the same result.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
