@@ -19,9 +19,10 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
 def parse_decimal(c: Column) -> Column:
-    """Stripped decimal text as a double; any other text, nan or inf is NULL."""
+    """Stripped decimal text as a double; any other text, nan, inf or a number beyond doubles is NULL."""
     s = clean_text(c)
-    return F.when(s.rlike(DECIMAL_TEXT), s.try_cast("double"))
+    value = s.try_cast("double")
+    return F.when(s.rlike(DECIMAL_TEXT) & (F.abs(value) < float("inf")), value)
 
 
 def parse_long(c: Column) -> Column:

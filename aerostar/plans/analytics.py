@@ -198,7 +198,7 @@ def implied_usd_rate(star: Star) -> DataFrame:
     f = star.join_dim(f, "dim_currency", "currency_key", {"currency": "currency"})
     return f.groupBy("year", "month", "currency").agg(
         F.count(F.lit(1)).cast("bigint").alias("tickets"),
-        (F.sum(F.col("price_usd").cast(EXACT)) / F.sum(F.col("ticket_price").cast(EXACT))).cast("double")
+        (F.sum(F.col("price_usd").cast(EXACT)).cast("double") / F.sum(F.col("ticket_price").cast(EXACT)).cast("double"))
         .alias("usd_per_unit"),
     ).orderBy("year", "month", "currency")
 

@@ -19,8 +19,8 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Also registers it as the checkpoint directory of the SparkContext when the
-    context has none yet. When the session names no such folder, a folder
-    under ``spark.sql.warehouse.dir`` is used instead.
+    context has none yet. When the session names no such folder, a local session
+    uses one under ``spark.sql.warehouse.dir``, and any other raises an error.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     sc = spark.sparkContext
@@ -31,8 +31,9 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    # Neither is set: fall back to the session's table warehouse, which a
-    # cluster keeps on shared storage, and register it for checkpoints.
+    if not sc.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
+    # One machine: the session's table warehouse serves, and is registered for checkpoints.
     fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_aerostar_checkpoints"
     sc.setCheckpointDir(fallback)
     return fallback

@@ -72,3 +72,12 @@ def test_day_first_layouts(spark):
     assert _one(spark, parse_day_first, "03-25-2025 12:05 AM") == datetime(2025, 3, 25, 0, 5)
     assert _one(spark, parse_day_first, "03/04/2025 14:30") == datetime(2025, 4, 3, 14, 30)
     assert _one(spark, parse_day_first, "31/02/2025 10:00") is None
+
+
+def test_a_number_beyond_doubles_is_null(spark):
+    from pyspark.sql import functions as F
+
+    from aerostar.functions.numbers import parse_decimal
+
+    rows = spark.createDataFrame([("1e999",), ("-1e999",), ("1e25",)], "x string").select(parse_decimal(F.col("x")).alias("x")).collect()
+    assert [r["x"] for r in rows] == [None, None, 1e25]
