@@ -24,9 +24,9 @@ from aerostar.llm.storage import stored
 
 #: Codewords for each half of the coordinates.
 CODEWORDS = 256
-#: Filters that a random vector passes on average. At a cosine of 0.9 a pair shares about
-#: two in five of them, so that it is missed less than once in a thousand times.
-FILTERS = 24
+#: Independent codes, and filters of each that a random vector passes on average. How many one
+#: vector passes varies much within a code; several codes make it rare that a pair shares none.
+CODES, FILTERS = 6, 6
 #: Vectors of a filter that one task compares with each other; fuller filters are split in blocks.
 BLOCK = 1024
 
@@ -43,7 +43,7 @@ def _unit(vector) -> np.ndarray | None:
     return values / np.linalg.norm(values)
 
 
-def _code(size: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray, float]:
+def _code(size: int, seed: int) -> tuple[np.ndarray, np.ndarray, float]:
     """Codewords for both halves of the rotated coordinates, the rotation, and the caps' height."""
     random = np.random.default_rng(seed)
     rotation = np.linalg.qr(random.normal(size=(size, size)))[0]
@@ -124,12 +124,15 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_
             filters: list[bytes | None] = [None] * len(units)
             for size in {len(u) for u in units if u is not None}:
                 if size not in codes:
-                    codes[size] = _code(size)
-                words, rotation, height = codes[size]
+                    codes[size] = [_code(size, seed) for seed in range(CODES)]
                 own = [k for k, u in enumerate(units) if u is not None and len(u) == size]
-                lists = _products(np.stack([units[k] for k in own]), words, rotation)
-                for k, first, second in zip(own, *lists):
-                    filters[k] = (passed_filters(first, second, height) + size * CODEWORDS**2).tobytes()
+                lists: list[list[np.ndarray]] = [[] for _ in own]
+                for number, (words, rotation, height) in enumerate(codes[size]):
+                    products = _products(np.stack([units[k] for k in own]), words, rotation)
+                    for found, first, second in zip(lists, *products):
+                        found.append(passed_filters(first, second, height) + (size * CODES + number) * CODEWORDS**2)
+                for k, found in zip(own, lists):
+                    filters[k] = np.concatenate(found).tobytes()
             yield pd.DataFrame({"node": batch["node"], "unit": [None if u is None else u.tobytes() for u in units], "filters": filters})
 
     rows = stored(
