@@ -76,7 +76,8 @@ def score_trigrams(counts: DataFrame) -> DataFrame:
         F.when(F.col("n") > 1, F.log((F.col("n") - 1) / (F.col("n_context") - 1)))
         .when(F.col("n_pair") > 1, F.log(BACKOFF * (F.col("n_pair") - 1) / (F.col("n_middle") - 1)))
         .otherwise(F.log(BACKOFF**2 * F.greatest(F.col("n_last") - 1, F.lit(0.5)) / F.lit(total))))
-    return parts.join(contexts, "context").join(pairs, "pair").join(middles, "middle").join(lasts, "last").select(
+    # Counts of single tokens have at most as many rows as the vocabulary.
+    return parts.join(contexts, "context").join(pairs, "pair").join(F.broadcast(middles), "middle").join(F.broadcast(lasts), "last").select(
         "gram", "n", score.alias("score"))
 
 
