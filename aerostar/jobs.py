@@ -61,13 +61,13 @@ def stage_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def align_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flight and passenger lines paired by delivery and position, unmatched lines kept."""
-    lines = prepare_lines(spark, tables_dir)
+    lines = prepare_lines(spark, tables_dir, pin=False)
     return _written(lines.validated, "staging-aligned").select(*staging.ALIGNED_COLUMNS)
 
 
 def quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected aligned lines with the first rule each breaks."""
-    return _written(prepare_lines(spark, tables_dir).rejected, "quarantine")
+    return _written(prepare_lines(spark, tables_dir, pin=False).rejected, "quarantine")
 
 
 # Dimensions and facts --------------------------------------------------------
@@ -216,12 +216,12 @@ NOT_NULL_COLUMNS = [
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Aligned lines lacking each required or key value."""
-    return constraints.check_not_null(prepare_lines(spark, tables_dir).validated, NOT_NULL_COLUMNS)
+    return constraints.check_not_null(prepare_lines(spark, tables_dir, pin=False).validated, NOT_NULL_COLUMNS)
 
 
 def check_max_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Aligned lines longer than each width-limited column's declared width."""
-    return constraints.check_max_length(prepare_lines(spark, tables_dir).validated, staging.WIDTHS)
+    return constraints.check_max_length(prepare_lines(spark, tables_dir, pin=False).validated, staging.WIDTHS)
 
 
 def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:

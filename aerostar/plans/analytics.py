@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aerostar.functions import clean_upper
 from aerostar.plans import staging
-from aerostar.plans.reports import EXACT, exact_avg, exact_sum
+from aerostar.plans.reports import exact_avg, exact_sum
 from aerostar.plans.star import Star
 from aerostar.operators.numbering import assign_dense_keys_grouped
 from aerostar.session import materialize
@@ -198,7 +198,7 @@ def implied_usd_rate(star: Star) -> DataFrame:
     f = star.join_dim(f, "dim_currency", "currency_key", {"currency": "currency"})
     return f.groupBy("year", "month", "currency").agg(
         F.count(F.lit(1)).cast("bigint").alias("tickets"),
-        (F.sum(F.col("price_usd").cast(EXACT)).cast("double") / F.sum(F.col("ticket_price").cast(EXACT)).cast("double"))
+        (exact_sum(F.col("price_usd"), 8) / exact_sum(F.col("ticket_price"), 8))
         .alias("usd_per_unit"),
     ).orderBy("year", "month", "currency")
 

@@ -59,8 +59,12 @@ def prepare_lines(
     spark: SparkSession,
     tables_dir: str,
     read_datetime: Callable[[Column], Column] = parse_documented,
+    pin: bool = True,
 ) -> Lines:
-    """Stage, align and validate the delivered tables found in ``tables_dir``."""
+    """Stage, align and validate the delivered tables found in ``tables_dir``.
+
+    ``pin`` stores the aligned lines, which pays when they are read more than once.
+    """
     return lines_from_frames(
-        read_flight_rows(spark, tables_dir), read_passenger_rows(spark, tables_dir), read_datetime
+        read_flight_rows(spark, tables_dir), read_passenger_rows(spark, tables_dir), read_datetime, pin
     )

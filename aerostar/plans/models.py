@@ -1,81 +1,75 @@
 """Models learned with Spark ML from pre-departure attributes of accepted lines.
 
 Features use only what is known before departure: airline, airports, the
-departure datetime's hour, weekday and month, aircraft, cabin, booking lead
-time, channel, payment, currency, prices and bags. Lines are split by record
-id (``record_id % 5 == 0`` is held out), so a record and its corrections fall
-on the same side. Training and scoring are distributed Spark ML pipelines.
+departure datetime's hour, weekday and month, aircraft, cabin, channel, payment
+and currency. Each value has its own weight in a linear model, so an attribute
+may have any number of values. Lines are split by record id (``record_id % 5 ==
+0`` is held out), so a record and its corrections fall on the same side.
+Training and scoring are distributed Spark ML pipelines.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostar.plans.star import Star
 
-CATEGORICAL = ["airline_code", "origin_airport", "destination_airport", "aircraft_type", "cabin_class",
-               "sales_channel", "payment_method", "currency"]
-NUMERIC = ["dep_hour", "dep_weekday", "dep_month", "lead_days", "ticket_price", "ticket_price_usd_est",
-           "bags_total", "bags_checked"]
+ATTRIBUTES = ["airline_code", "origin_airport", "destination_airport", "aircraft_type", "cabin_class",
+              "sales_channel", "payment_method", "currency"]
+DEPARTURE = ["dep_hour", "dep_weekday", "dep_month"]
 
 
 def pre_departure_features(accepted: DataFrame) -> DataFrame:
     """Accepted lines with a departure, their split flag and model inputs (no outcome columns)."""
     lines = accepted.where(F.col("departure_datetime").isNotNull())
-    cats = [F.coalesce(F.upper(F.col(c)), F.lit("?")).alias(c) for c in CATEGORICAL]
+    attributes = [F.coalesce(F.upper(F.col(c)), F.lit("?")).alias(c) for c in ATTRIBUTES]
     dep = F.col("departure_datetime")
-    nums = [
-        F.hour(dep).cast("double").alias("dep_hour"),
-        F.dayofweek(dep).cast("double").alias("dep_weekday"),
-        F.month(dep).cast("double").alias("dep_month"),
-        F.coalesce(F.datediff(F.to_date(dep), F.to_date("booking_datetime")).cast("double"), F.lit(-1.0)).alias("lead_days"),
-        F.coalesce(F.col("ticket_price"), F.lit(-1.0)).alias("ticket_price"),
-        F.coalesce(F.col("ticket_price_usd_est"), F.lit(-1.0)).alias("ticket_price_usd_est"),
-        F.coalesce(F.col("bags_total").cast("double"), F.lit(-1.0)).alias("bags_total"),
-        F.coalesce(F.col("bags_checked").cast("double"), F.lit(-1.0)).alias("bags_checked"),
-    ]
+    departure = [part(dep).cast("string").alias(c) for part, c in zip((F.hour, F.dayofweek, F.month), DEPARTURE)]
     return lines.select(
         "batch_id", "line_no", "record_id", F.upper("status").alias("status_upper"), "delay_min",
-        (F.pmod(F.col("record_id"), F.lit(5)) == 0).alias("held_out"), *cats, *nums,
+        (F.pmod(F.col("record_id"), F.lit(5)) == 0).alias("held_out"), *attributes, *departure,
     )
 
 
-def _feature_stages():
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in CATEGORICAL] + NUMERIC, outputCol="features")
-    return indexers + [assembler]
+def _one_hot(columns: list[str]) -> list:
+    """Stages that give every value of ``columns`` its own place in the feature vector; unseen values share one."""
+    indexed, encoded = [f"{c}_ix" for c in columns], [f"{c}_hot" for c in columns]
+    return [
+        StringIndexer(inputCols=columns, outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+        VectorAssembler(inputCols=encoded, outputCol="features"),
+    ]
 
 
-def predict_cancellation(accepted: DataFrame, seed: int = 42) -> DataFrame:
-    """Chance of cancellation for each held-out line with a status, from a boosted-tree classifier."""
+def predict_cancellation(accepted: DataFrame) -> DataFrame:
+    """Chance of cancellation for each held-out line with a status, from a logistic regression."""
     data = pre_departure_features(accepted).where(F.col("status_upper").isNotNull()).withColumn(
         "label", (F.col("status_upper") == "CANCELLED").cast("double"))
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, maxBins=512, seed=seed)
-    model = Pipeline(stages=_feature_stages() + [gbt]).fit(data.where(~F.col("held_out")))
+    regression = LogisticRegression(maxIter=50, regParam=0.01)
+    model = Pipeline(stages=[*_one_hot(ATTRIBUTES + DEPARTURE), regression]).fit(data.where(~F.col("held_out")))
     scored = model.transform(data.where(F.col("held_out")))
     return scored.select("batch_id", "line_no", vector_to_array("probability")[1].alias("p_cancel"))
 
 
-def predict_delay_minutes(accepted: DataFrame, seed: int = 42) -> DataFrame:
-    """Delay minutes for held-out delayed lines.
+def predict_delay_minutes(accepted: DataFrame) -> DataFrame:
+    """Delay minutes for held-out delayed lines, from their departure hour and origin.
 
-    Delays are right-skewed, so boosted trees are fitted to ``log1p(delay)``
-    with squared error; the inverse of the fitted log-delay estimates the
-    conditional median, which is what minimises absolute error.
+    Delays are right-skewed, so the regression is fitted to ``log1p(delay)``;
+    the inverse of the fitted log-delay estimates the conditional median, which
+    is what minimises absolute error.
     """
     data = pre_departure_features(accepted).where(
         (F.col("status_upper") == "DELAYED") & F.col("delay_min").isNotNull()
     ).withColumn("label", F.log1p(F.greatest(F.col("delay_min"), F.lit(0.0))))
-    gbt = GBTRegressor(labelCol="label", featuresCol="features", maxIter=80, maxDepth=5,
-                       maxBins=512, stepSize=0.1, seed=seed)
-    model = Pipeline(stages=_feature_stages() + [gbt]).fit(data.where(~F.col("held_out")))
+    regression = LinearRegression(solver="l-bfgs", maxIter=50, regParam=0.1)
+    model = Pipeline(stages=[*_one_hot(["dep_hour", "origin_airport"]), regression]).fit(data.where(~F.col("held_out")))
     scored = model.transform(data.where(F.col("held_out")))
     return scored.select("batch_id", "line_no", F.expm1("prediction").alias("predicted_delay_min"))
 

@@ -21,14 +21,20 @@ from aerostar.plans.star import Star
 EXACT = "decimal(30,8)"
 
 
+def _exact(exact, plain, c: Column, places: int) -> Column:
+    """Aggregate of ``c`` as decimals; as doubles for a group with values or a total too large for them."""
+    decimals = c.try_cast(EXACT)
+    return F.coalesce(F.when(F.count(decimals) == F.count(c), F.round(exact(decimals), places).cast("double")), plain(c.cast("double")))
+
+
 def exact_avg(c: Column, places: int = 2) -> Column:
     """Mean of the non-null values, rounded half away from zero from the exact value."""
-    return F.round(F.avg(c.cast(EXACT)), places).cast("double")
+    return _exact(F.try_avg, F.avg, c, places)
 
 
 def exact_sum(c: Column, places: int = 2) -> Column:
     """Sum of the non-null values (NULL if none), rounded from the exact value."""
-    return F.round(F.sum(c.cast(EXACT)), places).cast("double")
+    return _exact(F.try_sum, F.sum, c, places)
 
 
 def _count() -> Column:

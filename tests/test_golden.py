@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerostar.functions import parse_day_first
+from aerostar.operators import constraints
 from aerostar.plans import load, reports
 from aerostar.plans.lines import lines_from_frames
 
@@ -135,3 +136,20 @@ def test_jdbc_round_trip_keeps_every_row(star):
                          "fact_flight": (star.fact, "fact_key")}, url, props)
     assert {(r["table_name"], r["rows_written"], r["rows_read"], r["identical"]) for r in result.collect()} == {
         ("dim_airline", 3, 3, True), ("fact_flight", 6, 6, True)}
+
+
+def test_sums_and_means_go_on_beyond_decimals(spark):
+    prices = spark.createDataFrame([("a", 0.125), ("a", 1.0), ("b", 1e25), ("b", 1.0), ("c", None)], "g string, v double")
+    got = prices.groupBy("g").agg(reports.exact_sum(F.col("v")).alias("total"), reports.exact_avg(F.col("v")).alias("mean"))
+    assert sorted(rows(got, "g", "total", "mean")) == [("a", 1.13, 0.56), ("b", 1e25, 5e24), ("c", None, None)]
+
+
+def test_required_values_and_widths(spark):
+    """Lines without a required value, and one wider than declared, are counted."""
+    f, p = _frames(spark)
+    long_seat = f.withColumn("seat", F.when(F.col("line_no") == 1, F.lit("x" * 500)).otherwise(F.col("seat")))
+    lines = lines_from_frames(long_seat, p, pin=False).validated
+    missing = constraints.check_not_null(lines, ["airline_code", "airline_name"])
+    assert rows(missing, "column_name", "null_lines", "lines") == [("airline_code", 1, 6), ("airline_name", 0, 6)]
+    wide = constraints.check_max_length(lines, {"seat": 10, "airline_code": 10})
+    assert rows(wide, "column_name", "too_long", "max_length") == [("seat", 1, 500), ("airline_code", 0, 2)]
