@@ -166,22 +166,26 @@ def _stored(spark: SparkSession, tables_dir: str):
     )
 
 
-def load_new_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Facts added by an incremental load over the stored warehouse state."""
+def _load_more(spark: SparkSession, tables_dir: str, warehouse_dir: str, append_all: bool) -> DataFrame:
     airlines, passengers, facts = _stored(spark, tables_dir)
-    star = load.load_new_deliveries(prepare_lines(spark, tables_dir), airlines, passengers, facts)
-    warehouse = new_run_folder(spark, "incremental")
-    load.write_incremental(star, warehouse)
-    return _written(star.resolved.select(*load.INCREMENTAL_COLUMNS), "added-facts")
+    members = {AIRLINE.table: airlines, PASSENGER.table: passengers}
+    star = load.load_into_warehouse(prepare_lines(spark, tables_dir), warehouse_dir, members, facts, append_all)
+    return star.resolved.select(*load.INCREMENTAL_COLUMNS)
+
+
+def load_new_deliveries(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Facts added by an incremental load over the stored warehouse state.
+
+    A load into the same ``warehouse_dir`` continues there; without one, a fresh folder is used.
+    """
+    warehouse = warehouse_dir or new_run_folder(spark, "incremental")
+    return _written(_load_more(spark, tables_dir, warehouse, append_all=False), "added-facts")
 
 
 def load_append_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts added when every accepted line is appended again, members reused."""
-    airlines, passengers, facts = _stored(spark, tables_dir)
-    star = load.load_append_all(prepare_lines(spark, tables_dir), airlines, passengers, facts)
     warehouse = new_run_folder(spark, "append-all")
-    load.write_incremental(star, warehouse)
-    return _written(star.resolved.select(*load.INCREMENTAL_COLUMNS), "appended-facts")
+    return _written(_load_more(spark, tables_dir, warehouse, append_all=True), "appended-facts")
 
 
 def load_unique_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,12 +17,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostar.functions import match_key
 from aerostar.operators.constraints import check_foreign_key, check_keys
 from aerostar.operators.dimensions import first_line_values
 from aerostar.plans import staging
 from aerostar.plans.lines import Lines
 from aerostar.plans.star import (
     AIRLINE,
+    FACT_COLUMNS,
     FOREIGN_KEYS,
     PASSENGER,
     RESOLVED_COLUMNS,
@@ -31,7 +33,8 @@ from aerostar.plans.star import (
     build_members,
     resolve_lines,
 )
-from aerostar.sources.schema import create_star_schema
+from aerostar.session import materialize
+from aerostar.sources.schema import create_star_schema, table_schema
 
 INCREMENTAL_COLUMNS = RESOLVED_COLUMNS + ["airline_key", "passenger_key"]
 
@@ -82,7 +85,7 @@ def write_star(star: Star, warehouse_dir: str, mode: str = "append") -> None:
     """Write the ten dimensions, then the fact table."""
     for spec in SIMPLE_DIMS:
         star.dim(spec.table).write.mode(mode).parquet(f"{warehouse_dir}/{spec.table}")
-    star.fact.write.mode(mode).parquet(f"{warehouse_dir}/fact_flight")
+    star.resolved.select(*FACT_COLUMNS, "batch_id").write.mode(mode).parquet(f"{warehouse_dir}/fact_flight")
 
 
 def audit_counts(lines: Lines, star: Star) -> DataFrame:
@@ -181,8 +184,50 @@ def upsert_members(lines: Lines, spec, stored: DataFrame) -> DataFrame:
     return member.table
 
 
-def write_incremental(star: Star, warehouse_dir: str) -> None:
-    """Append new airline and passenger members first, then the new facts."""
-    for spec in (AIRLINE, PASSENGER):
-        star.dims[spec.table].added.write.mode("append").parquet(f"{warehouse_dir}/{spec.table}")
-    star.fact.write.mode("append").parquet(f"{warehouse_dir}/fact_flight")
+def _stored_table(spark: SparkSession, warehouse_dir: str, table: str, schema) -> DataFrame:
+    """A warehouse table as it is stored now; empty if it doesn't exist yet."""
+    path = f"{warehouse_dir}/{table}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def load_into_warehouse(
+    lines: Lines,
+    warehouse_dir: str,
+    members: dict[str, DataFrame],
+    stored_facts: DataFrame,
+    append_all: bool = False,
+) -> Star:
+    """Add accepted lines to the warehouse in ``warehouse_dir``; a stopped load can be run again.
+
+    ``members`` and ``stored_facts`` are what earlier loads stored elsewhere. Members of all
+    ten dimensions that the warehouse lacks are written before the facts. Unless ``append_all``
+    is set, lines whose (batch_id, record_id) a stored fact holds are skipped. The facts carry
+    ``batch_id``; those of a warehouse written without it cannot be told apart, so such a
+    warehouse is refused.
+    """
+    spark = lines.validated.sparkSession
+    known, present = {}, {}
+    for spec in SIMPLE_DIMS:
+        table = materialize(_stored_table(spark, warehouse_dir, spec.table, table_schema(spec.table)))
+        present[spec.table] = known[spec.table] = table
+        if spec.table in members:
+            earlier = members[spec.table].select(*spec.stored_columns)
+            name = match_key(F.col(spec.natural)).alias("_name")
+            lacking = (earlier.join(table.select(spec.key), spec.key, "left_anti").withColumn("_name", name)
+                       .join(table.select(name), "_name", "left_anti").drop("_name"))
+            known[spec.table] = table.unionByName(lacking)
+    fact_schema = table_schema("fact_flight").add("batch_id", "long")
+    facts = _stored_table(spark, warehouse_dir, "fact_flight", fact_schema).select("fact_key", "batch_id", "record_id")
+    if not facts.where("batch_id is null").isEmpty():
+        raise LoadCheckError(f"facts in {warehouse_dir} have no batch_id, so repeated lines can't be recognised")
+    done = materialize(facts.unionByName(stored_facts.select("fact_key", "batch_id", "record_id")))
+    to_load = lines.accepted if append_all else not_yet_stored(lines.accepted, done)
+    star = incremental_facts(materialize(to_load), known, done)
+    for spec in SIMPLE_DIMS:
+        missing = star.dim(spec.table).join(present[spec.table].select(spec.key), spec.key, "left_anti")
+        missing.select(*spec.stored_columns).write.mode("append").parquet(f"{warehouse_dir}/{spec.table}")
+    star.resolved.select(*fact_schema.names).write.mode("append").parquet(f"{warehouse_dir}/fact_flight")
+    return star
