@@ -33,7 +33,7 @@ STEPS = 3
 LEAST_SPREAD = (0.05, 0.03, 0.04, 0.05, 0.2, 0.1)
 #: Words that a text's own statistics must outweigh: short texts vary more by chance.
 PRIOR_WORDS = 50.0
-#: Documents that a group needs for an estimate of its own; smaller groups share one.
+#: Documents that a group needs for an estimate of its own; smaller ones use that of their language or of the corpus.
 LEAST_GROUP = 200
 #: Chance that a normal vector lies beyond the limit, as standard deviations of one variable.
 LIMIT_SIGMA = 5.0
@@ -150,13 +150,21 @@ def minimum_covariance(rows: DataFrame) -> DataFrame:
 
 
 def _parts(rows: DataFrame) -> DataFrame:
-    """Add ``part``: language and source, or what small groups share: the language, or everything."""
+    """Add ``part``, by whose estimate a document is judged, and ``describes``, the parts whose estimates it enters.
+
+    A part is a language and source. Small ones are judged by their whole language, and those
+    of rare languages by the whole corpus, so every estimate that can have enough documents does.
+    """
     counts = rows.where("not base_failed").groupBy("lang", "source").agg(F.count("*").alias("n"))
-    of_language = F.sum("n").over(Window.partitionBy("lang"))
-    named = stored(counts.select(
-        F.col("lang").alias("of_lang"), F.col("source").alias("of_source"),
-        F.when(F.col("n") >= LEAST_GROUP, F.to_json(F.struct("lang", "source")))
-        .when(of_language >= LEAST_GROUP, F.to_json(F.struct("lang"))).otherwise("all").alias("part")), "groups")
+    language = Window.partitionBy("lang")
+    own, whole = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang"))
+    named = stored(
+        counts.withColumn("of_language", F.sum("n").over(language)).withColumn("least", F.min("n").over(language)).select(
+            F.col("lang").alias("of_lang"), F.col("source").alias("of_source"),
+            F.when(F.col("n") >= LEAST_GROUP, own).when(F.col("of_language") >= LEAST_GROUP, whole).otherwise("all").alias("part"),
+            F.when((F.col("of_language") >= LEAST_GROUP) & (F.col("least") < LEAST_GROUP), whole).alias("shared")), "groups")
+    everything = F.lit(None if named.where("part = 'all'").isEmpty() else "all").cast("string")
+    named = named.withColumn("describes", F.array_distinct(F.array_compact(F.array("part", "shared", everything)))).drop("shared")
     return rows.join(
         named, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left").drop("of_lang", "of_source")
 
@@ -187,7 +195,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
         run, f"doc_id long, lang string, source string, {_STATISTICS}, " + ", ".join(f"{x} double" for x in vector))
     rows = stored(rows.withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")), "statistics")
     rows = _parts(rows)
-    estimate = minimum_covariance(rows.where("not base_failed").select("part", *vector))
+    estimate = minimum_covariance(rows.where("not base_failed").select(F.explode("describes").alias("part"), *vector))
     limit = chi_square_limit(p, LIMIT_SIGMA)
     return (
         rows.join(estimate, "part", "left")
