@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -77,21 +78,29 @@ class Grammar:
 
     def clauses(self, text: str) -> Iterator[tuple[int, int, float]]:
         """Start, end and weight of each match, weighted by its clause."""
+        ends: list[int] | None = None
+        high = -1
         for last, (length, whole, weight, threat) in self.finder.iter(text):
             start, end = last - length + 1, last + 1
             if start and text[start - 1].isalpha() or whole and end < len(text) and text[end].isalpha():
                 continue
-            before = text[max(0, start - 200) : start]
-            before = _WORD.findall(before[max((m.end() for m in _CLAUSE_END.finditer(before)), default=0) :])
-            after = text[end : end + 200]
-            after = _WORD.findall(after[: stop.start() if (stop := _CLAUSE_END.search(after)) else None])
-            if not TARGETS.isdisjoint(before) or not TARGETS.isdisjoint(after):
+            if ends is None:
+                ends = [-1, *(m.start() for m in _CLAUSE_END.finditer(text)), len(text)]
+            if start >= high:  # finds come in the order of the text, so each clause is read once
+                at = bisect_left(ends, start)
+                high = ends[at]
+                words = [(m.start(), m[0]) for m in _WORD.finditer(text, ends[at - 1] + 1, high)]
+                targets = [place for place, word in words if word in TARGETS]
+                reported = next((place for place, word in words if word in REPORTS), high)
+            rest = _WORD.match(text, end, high)  # a stem's ending counts as a word after it
+            if targets and (targets[0] < start or targets[-1] >= end) or rest and rest[0] in TARGETS:
                 weight *= TARGETED
             elif threat:
                 continue
-            if not NEGATIONS.isdisjoint(before[-SCOPE:]):
+            before = bisect_left(words, (start,))
+            if any(word in NEGATIONS for _, word in words[max(0, before - SCOPE) : before]):
                 weight *= NEGATED
-            if not REPORTS.isdisjoint(before):
+            if reported < start:
                 weight *= REPORTED
             yield start, end, weight
 
