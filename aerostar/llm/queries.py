@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostar.llm import byte_bpe, embeddings, language_model, line_dedup, ngram_join, packing, quality, token_counts, toxicity, warc
+from aerostar.llm import (
+    byte_bpe, embeddings, language_model, line_dedup, ngram_join, packing, quality, source_divergence, token_counts, token_files,
+    toxicity, warc)
 from aerostar.llm.storage import stored
 from aerostar.llm.tokens import rank_file
 
@@ -94,3 +96,15 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shingle count and group of every document: three-word shingles, Jaccard similarity of 0.9."""
     return ngram_join.similar_documents(_table(spark, tables_dir, "documents"), 0.9, 3)
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the words of every source lie from other sources and from its language, and which words tell it apart."""
+    return source_divergence.audit_sources(_table(spark, tables_dir, "documents"))
+
+
+def documents_from_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the ids of all documents to compressed files, read them back, and describe each document."""
+    files = token_files.write_token_files(_table(spark, tables_dir, "documents"), rank_file("word_bpe_49k.json"), end_id=2)
+    read = token_files.read_documents(token_files.list_documents(files), token_files.reading_tasks(files))
+    return read.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
