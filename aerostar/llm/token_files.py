@@ -9,11 +9,13 @@ the end of a file, looks up where a document lies, and decompresses only the fra
 from __future__ import annotations
 
 import struct
+import unicodedata
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -27,8 +29,12 @@ from aerostar.session import new_run_folder
 
 #: Ids in a frame.
 FRAME = 32_768
-#: Pieces of text whose ids a task remembers.
-REMEMBERED = 300_000
+#: Pieces of text, and words, whose ids a task remembers.
+REMEMBERED = 500_000
+#: How a lower-cased text is parted into words.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+#: Up to this character (Latin, Greek and Cyrillic) all versions of Unicode agree on letters and their small forms.
+LAST_SHARED = "\u052f"
 #: Bytes of files that one task reads.
 READ_BYTES = 32 * 1024 * 1024
 
@@ -39,23 +45,58 @@ _WITH_CHECKSUMS = 0x80
 _FILES = "file string, part int, documents long, tokens long, bytes long"
 
 
+def _visible_bytes() -> dict[int, str]:
+    """The printable character by which a byte-level vocabulary writes each byte."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in plain)
+    return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(others)}
+
+
+class WordIds(dict):
+    """Ids of a word, as little-endian unsigned integers."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.merge = tokenizer.model.tokenize
+        self.type = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.visible = _visible_bytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        written = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.visible)
+        ids = [token.id for token in self.merge(written)]
+        code = self[word] = np.array(ids, dtype=self.type).tobytes()
+        return code
+
+
 class PieceIds(dict):
-    """Ids of a text's pieces between ASCII white space, as little-endian unsigned integers.
+    """Ids of a text's pieces between ASCII white space.
 
-    Suits tokenizers that drop white space and never join what it parts.
+    For tokenizers that lower-case a text, part it into the words of ``WORDS`` and drop white
+    space. What the tokenizer does before merging costs more than the merging, so it is
+    done here once for each different piece, and each different word is merged once. Pieces
+    with characters beyond ``LAST_SHARED`` are left to the tokenizer.
     """
 
     def __init__(self, tokenizer: bytes):
         super().__init__()
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.words = WordIds(self.tokenizer)
+        self.split = regex.compile(WORDS).findall
 
     def __missing__(self, piece: bytes) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
-        code = self[piece] = np.array(ids, dtype=self.type).tobytes()
+        text = piece.decode()
+        if not text.isascii():
+            if max(text) > LAST_SHARED:
+                code = self[piece] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.words.type).tobytes()
+                return code
+            text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3")  # a capital sigma has one small form here, wherever it stands
+        text = text.lower()
+        code = self[piece] = self.words[text] if text.isalpha() else b"".join(map(self.words.__getitem__, self.split(text)))
         return code
 
 
@@ -153,14 +194,14 @@ def write_token_files(docs: DataFrame, tokenizer: bytes, end_id: int, folder: st
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes, writer = PieceIds(tokenizer), None
-        end = np.array([end_id], dtype=codes.type).tobytes()
+        end = np.array([end_id], dtype=codes.words.type).tobytes()
         store, path = _open(folder)
         name = f"{uuid.uuid4().hex}.ids.zst"
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 if writer is None:
                     store.create_dir(path, recursive=True)
-                    writer = FrameWriter(store.open_output_stream(f"{path}/{name}", compression=None), codes.type.itemsize)
+                    writer = FrameWriter(store.open_output_stream(f"{path}/{name}", compression=None), codes.words.type.itemsize)
                 writer.add(None if doc_id is None else int(doc_id), b"".join(map(codes.__getitem__, (text or b"").split())) + end)
         if writer is not None:
             writer.close()

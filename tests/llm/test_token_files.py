@@ -40,6 +40,13 @@ def test_documents_are_read_back_in_order(files, tokenizer):
     assert {r["doc_id"]: r["n_tokens"] for r in places.collect()} == {d: len(ids) for d, (_, ids) in got.items()}
 
 
+def test_every_character_is_encoded_like_the_tokenizer_does(tokenizer):
+    whole, own = Tokenizer.from_buffer(tokenizer), token_files.PieceIds(tokenizer)
+    texts = [f"a{c}b {c}. {c}\u0301 1{c}'s" for c in map(chr, [*range(0xD800), *range(0xE000, 0x30000, 7)])]
+    for text, expected in zip(texts, whole.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(b"".join(map(own.__getitem__, text.encode().split())), "<u2").tolist() == expected.ids, text
+
+
 def test_selected_documents(files, tokenizer):
     wanted = token_files.list_documents(files).where("doc_id in (0, 21)")
     got = {r["doc_id"]: (r["start"], np.frombuffer(r["ids"], "<u4").tolist()) for r in token_files.read_documents(wanted, 1).collect()}
