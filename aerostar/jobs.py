@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from aerostar.functions import parse_day_first
 from aerostar.operators import constraints, profiling
-from aerostar.plans import analytics, load, maintenance, reports, staging
-from aerostar.plans.lines import prepare_lines
+from aerostar.plans import analytics, load, maintenance, reports, staging, tickets
+from aerostar.plans.lines import lines_from_frames, prepare_lines
 from aerostar.plans.star import (
     AIRLINE,
     DATE,
@@ -26,19 +26,11 @@ from aerostar.plans.star import (
     Star,
     build_members,
 )
-from aerostar.session import new_run_folder
-from aerostar.sources import delivered
+from aerostar.session import new_run_folder, written
+from aerostar.sources import csv_files, delivered
 from aerostar.sources.schema import create_star_schema as _create_star_schema
 
 
-def _written(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a fresh folder of the shared root and read it back."""
-    spark = df.sparkSession
-    path = new_run_folder(spark, label)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
-
-
 def _star(spark: SparkSession, tables_dir: str, day_first: bool = False) -> Star:
     lines = prepare_lines(spark, tables_dir, parse_day_first) if day_first else prepare_lines(spark, tables_dir)
     return load.build_star(lines)
@@ -50,24 +42,32 @@ def _star(spark: SparkSession, tables_dir: str, day_first: bool = False) -> Star
 def stage_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed flight staging table, one row per delivered (batch_id, line_no)."""
     staged = staging.stage_flight_lines(delivered.read_flight_rows(spark, tables_dir))
-    return _written(staged, "staging-flights").select(*staging.FLIGHT_COLUMNS)
+    return written(staged, "staging-flights").select(*staging.FLIGHT_COLUMNS)
 
 
 def stage_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed passenger staging table, one row per delivered (batch_id, line_no)."""
     staged = staging.stage_passenger_lines(delivered.read_passenger_rows(spark, tables_dir))
-    return _written(staged, "staging-passengers").select(*staging.PASSENGER_COLUMNS)
+    return written(staged, "staging-passengers").select(*staging.PASSENGER_COLUMNS)
 
 
 def align_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flight and passenger lines paired by delivery and position, unmatched lines kept."""
     lines = prepare_lines(spark, tables_dir, pin=False)
-    return _written(lines.validated, "staging-aligned").select(*staging.ALIGNED_COLUMNS)
+    return written(lines.validated, "staging-aligned").select(*staging.ALIGNED_COLUMNS)
+
+
+def ingest_csv_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aligned staging table of deliveries that came as CSV files."""
+    files = delivered.read_csv_deliveries(spark, tables_dir)
+    flights = csv_files.read_lines(files, "flights_csv", ",", staging.FLIGHT_FIELDS)
+    passengers = csv_files.read_lines(files, "passengers_csv", ";", staging.PASSENGER_FIELDS)
+    return written(lines_from_frames(flights, passengers, pin=False).aligned, "staging-aligned")
 
 
 def quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected aligned lines with the first rule each breaks."""
-    return _written(prepare_lines(spark, tables_dir, pin=False).rejected, "quarantine")
+    return written(prepare_lines(spark, tables_dir, pin=False).rejected, "quarantine")
 
 
 # Dimensions and facts --------------------------------------------------------
@@ -76,7 +76,7 @@ def quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _dimension(spark: SparkSession, tables_dir: str, spec, day_first: bool = False) -> DataFrame:
     lines = prepare_lines(spark, tables_dir, parse_day_first) if day_first else prepare_lines(spark, tables_dir)
     member = build_members(lines.accepted, SIMPLE_DIMS)[spec.table]
-    return _written(member.table, spec.table)
+    return written(member.table, spec.table)
 
 
 def _spec(table: str):
@@ -140,7 +140,7 @@ def dim_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One fact per accepted line with thirteen keys, degenerate columns and measures."""
-    return _written(_star(spark, tables_dir).fact, "fact_flight")
+    return written(_star(spark, tables_dir).fact, "fact_flight")
 
 
 # Loads --------------------------------------------------------------------------
@@ -155,7 +155,7 @@ def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full load into a fresh, empty warehouse; facts with their natural values."""
     warehouse = new_run_folder(spark, "warehouse")
     loaded = load.load_warehouse(prepare_lines(spark, tables_dir), warehouse)
-    return _written(loaded, "loaded-facts")
+    return written(loaded, "loaded-facts")
 
 
 def _stored(spark: SparkSession, tables_dir: str):
@@ -179,34 +179,34 @@ def load_new_deliveries(spark: SparkSession, tables_dir: str, warehouse_dir: str
     A load into the same ``warehouse_dir`` continues there; without one, a fresh folder is used.
     """
     warehouse = warehouse_dir or new_run_folder(spark, "incremental")
-    return _written(_load_more(spark, tables_dir, warehouse, append_all=False), "added-facts")
+    return written(_load_more(spark, tables_dir, warehouse, append_all=False), "added-facts")
 
 
 def load_append_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts added when every accepted line is appended again, members reused."""
     warehouse = new_run_folder(spark, "append-all")
-    return _written(_load_more(spark, tables_dir, warehouse, append_all=True), "appended-facts")
+    return written(_load_more(spark, tables_dir, warehouse, append_all=True), "appended-facts")
 
 
 def load_unique_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts kept when only the first line of each unstored record_id is loaded."""
     facts = delivered.read_stored_facts(spark, tables_dir)
     star = load.load_unique_records(prepare_lines(spark, tables_dir), facts)
-    return _written(star.resolved.select(*RESOLVED_COLUMNS), "unique-facts")
+    return written(star.resolved.select(*RESOLVED_COLUMNS), "unique-facts")
 
 
 def upsert_airline_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored airline dimension plus airlines first seen in the accepted lines."""
     merged = load.upsert_members(prepare_lines(spark, tables_dir), AIRLINE,
                                  delivered.read_airline_members(spark, tables_dir))
-    return _written(merged, "dim_airline")
+    return written(merged, "dim_airline")
 
 
 def upsert_passenger_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored passenger dimension plus passengers first seen in the accepted lines."""
     merged = load.upsert_members(prepare_lines(spark, tables_dir), PASSENGER,
                                  delivered.read_passenger_members(spark, tables_dir))
-    return _written(merged, "dim_passenger")
+    return written(merged, "dim_passenger")
 
 
 # Checks and profiles --------------------------------------------------------------
@@ -464,6 +464,36 @@ def hub_hop_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.hub_hop_distance(_star(spark, tables_dir))
 
 
+# Tickets and passengers over time --------------------------------------------------------
+
+
+def merge_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One ticket per record: its latest correction, with the number of versions and the first status."""
+    merged = tickets.merge_into_tickets(prepare_lines(spark, tables_dir).accepted, new_run_folder(spark, "tickets"))
+    return merged.select(*tickets.TICKET_COLUMNS)
+
+
+def passenger_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated versions of every passenger's gender, age and nationality."""
+    return written(tickets.passenger_history(prepare_lines(spark, tables_dir, pin=False).accepted), "passenger-history")
+
+
+def passenger_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the passengers who first booked in a month, how many booked again in each later month."""
+    return tickets.passenger_retention(prepare_lines(spark, tables_dir, pin=False).accepted)
+
+
+def overlapping_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets that put one passenger on two flights at once."""
+    latest = written(tickets.latest_tickets(tickets.as_tickets(prepare_lines(spark, tables_dir, pin=False).accepted)), "tickets")
+    return tickets.overlapping_tickets(latest)
+
+
+def monthly_figures_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets and cancellations per departure month as they stood after every delivery month."""
+    return tickets.monthly_figures_as_known(prepare_lines(spark, tables_dir).accepted)
+
+
 # Operations -----------------------------------------------------------------------------
 
 
@@ -475,10 +505,28 @@ def delivery_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintenance.delivery_quality(flights, passengers, lines.validated)
 
 
+def delivery_retry_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines to request again for deliveries whose files differ in length."""
+    return maintenance.delivery_retry_plan(delivered.read_flight_rows(spark, tables_dir), delivered.read_passenger_rows(spark, tables_dir))
+
+
+def check_date_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which reading of ambiguous dates each delivery's flight times bear out."""
+    return maintenance.check_date_order(delivered.read_flight_rows(spark, tables_dir))
+
+
+def repair_ticket_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices with thousands separators, repaired; also writes a warehouse whose facts have them."""
+    accepted = prepare_lines(spark, tables_dir).accepted
+    repairs = written(maintenance.repaired_prices(accepted), "repaired-prices")
+    load.write_star(load.star_of(maintenance.with_repaired_prices(accepted, repairs)), new_run_folder(spark, "warehouse"))
+    return repairs
+
+
 def repair_duplicate_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored facts a rerun wrote twice; also writes the repaired fact table."""
     facts = delivered.read_stored_facts(spark, tables_dir)
-    duplicates = _written(maintenance.repair_duplicate_facts(facts), "duplicate-facts")
+    duplicates = written(maintenance.repair_duplicate_facts(facts), "duplicate-facts")
     maintenance.delete_facts(facts, duplicates).write.parquet(new_run_folder(spark, "stored_facts"))
     return duplicates
 

@@ -5,9 +5,9 @@ belongs to line i of the other, so the pair is found by (batch_id, line_no).
 A delivery that was ingested twice repeats every line identically, so lines
 are first reduced to one per (batch_id, line_no).
 
-Staged tables keep three audit columns beside the typed fields:
-``received_at`` (delivery time, which orders the load), ``raw_record_id``
-(the record id as delivered) and ``bad_number`` (a passenger number that held
+Staged tables keep audit columns beside the typed fields: ``received_at``
+(delivery time, which orders the load), ``raw_record_id`` and ``raw_ticket_price``
+(both as delivered) and ``bad_number`` (a passenger number that held
 text but could not be read). The published column lists below leave them out.
 """
 
@@ -124,6 +124,7 @@ def clean_passenger_fields(read_datetime: Callable[[Column], Column] = parse_doc
         clean_text(c("sales_channel")).alias("sales_channel"),
         clean_text(c("payment_method")).alias("payment_method"),
         parse_decimal_comma(c("ticket_price")).alias("ticket_price"),
+        c("ticket_price").alias("raw_ticket_price"),
         clean_text(c("currency")).alias("currency"),
         usd.alias("ticket_price_usd_est"),
         bags_total.alias("bags_total"),

@@ -52,3 +52,20 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder of the shared root and read it back.
+
+    Later steps read only the columns they need, know the table's size, and start
+    from the stored rows if an executor is lost.
+    """
+    folder = new_run_folder(df.sparkSession, label)
+    df.write.parquet(folder, partitionBy=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that ``path`` names."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)

@@ -13,6 +13,7 @@ PASSENGER_ROWS = "passenger_rows"
 AIRLINE_MEMBERS = "airline_members"
 PASSENGER_MEMBERS = "passenger_members"
 STORED_FACTS = "stored_facts"
+CSV_DELIVERIES = "csv_deliveries"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -42,3 +43,7 @@ def read_passenger_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_stored_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, STORED_FACTS)
+
+
+def read_csv_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, CSV_DELIVERIES)
