@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from aerostar.functions import parse_day_first
 from aerostar.operators import constraints, profiling
+from aerostar.operators.numbering import assign_dense_keys
 from aerostar.plans import analytics, load, maintenance, reports, staging, tickets
 from aerostar.plans.lines import lines_from_frames, prepare_lines
+from aerostar.plans.line_star import LineStar
 from aerostar.plans.star import (
     AIRLINE,
     DATE,
@@ -25,15 +27,24 @@ from aerostar.plans.star import (
     SIMPLE_DIMS,
     Star,
     build_members,
+    read_star,
+    resolve_lines,
 )
+from aerostar.plans.withdrawal import most_rejected_delivery, withdraw_delivery as _withdraw_delivery
 from aerostar.session import new_run_folder, written
 from aerostar.sources import csv_files, delivered
 from aerostar.sources.schema import create_star_schema as _create_star_schema
 
 
-def _star(spark: SparkSession, tables_dir: str, day_first: bool = False) -> Star:
+def _star(spark: SparkSession, tables_dir: str) -> Star:
+    """All ten dimensions and the fact table, with surrogate keys."""
+    return resolve_lines(prepare_lines(spark, tables_dir).accepted)
+
+
+def _line_star(spark: SparkSession, tables_dir: str, day_first: bool = False, numbered: bool = False) -> LineStar:
+    """A star for reports, which builds a dimension when it is used; with ``numbered``, facts have a ``fact_key``."""
     lines = prepare_lines(spark, tables_dir, parse_day_first) if day_first else prepare_lines(spark, tables_dir)
-    return load.build_star(lines)
+    return LineStar(assign_dense_keys(lines.accepted, ["line_order"], "fact_key")[0] if numbered else lines.accepted)
 
 
 # Staging -------------------------------------------------------------------
@@ -75,7 +86,7 @@ def quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _dimension(spark: SparkSession, tables_dir: str, spec, day_first: bool = False) -> DataFrame:
     lines = prepare_lines(spark, tables_dir, parse_day_first) if day_first else prepare_lines(spark, tables_dir)
-    member = build_members(lines.accepted, SIMPLE_DIMS)[spec.table]
+    member = build_members(lines.accepted, (spec,))[spec.table]
     return written(member.table, spec.table)
 
 
@@ -140,7 +151,7 @@ def dim_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One fact per accepted line with thirteen keys, degenerate columns and measures."""
-    return written(_star(spark, tables_dir).fact, "fact_flight")
+    return _star(spark, tables_dir).fact
 
 
 # Loads --------------------------------------------------------------------------
@@ -166,11 +177,10 @@ def _stored(spark: SparkSession, tables_dir: str):
     )
 
 
-def _load_more(spark: SparkSession, tables_dir: str, warehouse_dir: str, append_all: bool) -> DataFrame:
+def _load_more(spark: SparkSession, tables_dir: str, warehouse_dir: str, choose) -> DataFrame:
     airlines, passengers, facts = _stored(spark, tables_dir)
     members = {AIRLINE.table: airlines, PASSENGER.table: passengers}
-    star = load.load_into_warehouse(prepare_lines(spark, tables_dir), warehouse_dir, members, facts, append_all)
-    return star.resolved.select(*load.INCREMENTAL_COLUMNS)
+    return load.load_into_warehouse(prepare_lines(spark, tables_dir), warehouse_dir, members, facts, choose)
 
 
 def load_new_deliveries(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -178,21 +188,35 @@ def load_new_deliveries(spark: SparkSession, tables_dir: str, warehouse_dir: str
 
     A load into the same ``warehouse_dir`` continues there; without one, a fresh folder is used.
     """
-    warehouse = warehouse_dir or new_run_folder(spark, "incremental")
-    return written(_load_more(spark, tables_dir, warehouse, append_all=False), "added-facts")
+    return _load_more(spark, tables_dir, warehouse_dir or new_run_folder(spark, "incremental"), load.not_yet_stored)
 
 
-def load_append_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_append_all(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Facts added when every accepted line is appended again, members reused."""
-    warehouse = new_run_folder(spark, "append-all")
-    return written(_load_more(spark, tables_dir, warehouse, append_all=True), "appended-facts")
+    return _load_more(spark, tables_dir, warehouse_dir or new_run_folder(spark, "append-all"), load.every_line)
 
 
-def load_unique_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_unique_records(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Facts kept when only the first line of each unstored record_id is loaded."""
-    facts = delivered.read_stored_facts(spark, tables_dir)
-    star = load.load_unique_records(prepare_lines(spark, tables_dir), facts)
-    return written(star.resolved.select(*RESOLVED_COLUMNS), "unique-facts")
+    warehouse = warehouse_dir or new_run_folder(spark, "unique-records")
+    added = load.load_into_warehouse(prepare_lines(spark, tables_dir), warehouse, {}, delivered.read_stored_facts(spark, tables_dir),
+                                     load.first_line_per_record)
+    return added.select(*RESOLVED_COLUMNS)
+
+
+def stored_warehouse_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add all deliveries to the stored warehouse, then answer the fifteen reports from its tables alone."""
+    warehouse = new_run_folder(spark, "warehouse")
+    load_append_all(spark, tables_dir, warehouse)
+    return reports.report_lines(read_star(spark, warehouse))
+
+
+def withdraw_delivery(spark: SparkSession, tables_dir: str, batch_id: int | None = None) -> DataFrame:
+    """Passengers deleted or changed when a delivery (by default the one with most rejected lines) is taken out."""
+    lines, warehouse = prepare_lines(spark, tables_dir), new_run_folder(spark, "warehouse")
+    load.load_warehouse(lines, warehouse)
+    withdrawn = batch_id if batch_id is not None else most_rejected_delivery(lines.validated)
+    return _withdraw_delivery(lines.accepted, warehouse, new_run_folder(spark, "warehouse"), -1 if withdrawn is None else withdrawn)
 
 
 def upsert_airline_members(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,87 +310,87 @@ def profile_gender_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flights_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights per airline name."""
-    return reports.flights_by_airline(_star(spark, tables_dir))
+    return reports.flights_by_airline(_line_star(spark, tables_dir))
 
 
 def top_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five destinations with the most flights."""
-    return reports.top_destinations(_star(spark, tables_dir))
+    return reports.top_destinations(_line_star(spark, tables_dir))
 
 
 def passengers_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tickets per passenger gender."""
-    return reports.passengers_by_gender(_star(spark, tables_dir))
+    return reports.passengers_by_gender(_line_star(spark, tables_dir))
 
 
 def flights_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights per status."""
-    return reports.flights_by_status(_star(spark, tables_dir))
+    return reports.flights_by_status(_line_star(spark, tables_dir))
 
 
 def avg_delay_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean positive delay per airline name."""
-    return reports.avg_delay_by_airline(_star(spark, tables_dir))
+    return reports.avg_delay_by_airline(_line_star(spark, tables_dir))
 
 
 def revenue_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and tickets per original currency."""
-    return reports.revenue_by_currency(_star(spark, tables_dir))
+    return reports.revenue_by_currency(_line_star(spark, tables_dir))
 
 
 def payment_method_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uses of every payment method."""
-    return reports.payment_method_usage(_star(spark, tables_dir))
+    return reports.payment_method_usage(_line_star(spark, tables_dir))
 
 
 def top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five most frequent directed routes."""
-    return reports.top_routes(_star(spark, tables_dir))
+    return reports.top_routes(_line_star(spark, tables_dir))
 
 
 def flights_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights per departure year and month (documented datetime formats)."""
-    return reports.flights_by_month(_star(spark, tables_dir))
+    return reports.flights_by_month(_line_star(spark, tables_dir))
 
 
 def flights_by_month_day_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights per departure year and month with datetimes read day first."""
-    return reports.flights_by_month(_star(spark, tables_dir, day_first=True))
+    return reports.flights_by_month(_line_star(spark, tables_dir, day_first=True))
 
 
 def bookings_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bookings per sales channel."""
-    return reports.bookings_by_channel(_star(spark, tables_dir))
+    return reports.bookings_by_channel(_line_star(spark, tables_dir))
 
 
 def avg_price_by_cabin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean USD price per cabin class."""
-    return reports.avg_price_by_cabin(_star(spark, tables_dir))
+    return reports.avg_price_by_cabin(_line_star(spark, tables_dir))
 
 
 def passengers_by_nationality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tickets per nationality, grouped case-blind."""
-    return reports.passengers_by_nationality(_star(spark, tables_dir))
+    return reports.passengers_by_nationality(_line_star(spark, tables_dir))
 
 
 def avg_bags_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean bags per sales channel."""
-    return reports.avg_bags_by_channel(_star(spark, tables_dir))
+    return reports.avg_bags_by_channel(_line_star(spark, tables_dir))
 
 
 def cancellations_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cancelled flights per airline name."""
-    return reports.cancellations_by_airline(_star(spark, tables_dir))
+    return reports.cancellations_by_airline(_line_star(spark, tables_dir))
 
 
 def flights_by_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights per aircraft type."""
-    return reports.flights_by_aircraft(_star(spark, tables_dir))
+    return reports.flights_by_aircraft(_line_star(spark, tables_dir))
 
 
 def run_report_pack(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load once, run all fifteen reports, save each, and list what was saved."""
-    star = _star(spark, tables_dir)
+    star = _line_star(spark, tables_dir)
     folder = new_run_folder(spark, "reports")
     saved = []
     for name, report in reports.REPORTS.items():
@@ -386,42 +410,42 @@ def run_report_pack(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def airline_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights, cancellations, delays and on-time share per airline name."""
-    return analytics.airline_scorecard(_star(spark, tables_dir))
+    return analytics.airline_scorecard(_line_star(spark, tables_dir))
 
 
 def route_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights, cancellations, mean duration and delay per directed route."""
-    return analytics.route_performance(_star(spark, tables_dir))
+    return analytics.route_performance(_line_star(spark, tables_dir))
 
 
 def airport_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departures, arrivals and movements for every airport."""
-    return analytics.airport_traffic(_star(spark, tables_dir))
+    return analytics.airport_traffic(_line_star(spark, tables_dir))
 
 
 def monthly_revenue_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and tickets per booking month and currency."""
-    return analytics.monthly_revenue_by_currency(_star(spark, tables_dir))
+    return analytics.monthly_revenue_by_currency(_line_star(spark, tables_dir))
 
 
 def channel_payment_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tickets by channel and payment method with subtotals and a total."""
-    return analytics.channel_payment_rollup(_star(spark, tables_dir))
+    return analytics.channel_payment_rollup(_line_star(spark, tables_dir))
 
 
 def booking_lead_time_by_cabin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Booking lead time in days per cabin class."""
-    return analytics.booking_lead_time_by_cabin(_star(spark, tables_dir))
+    return analytics.booking_lead_time_by_cabin(_line_star(spark, tables_dir))
 
 
 def passenger_travel_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tickets, first and last departure, routes and spend per passenger."""
-    return analytics.passenger_travel_history(_star(spark, tables_dir))
+    return analytics.passenger_travel_history(_line_star(spark, tables_dir))
 
 
 def daily_departures_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departures and cancellations for every day of the flown period."""
-    return analytics.daily_departures_calendar(_star(spark, tables_dir))
+    return analytics.daily_departures_calendar(_line_star(spark, tables_dir))
 
 
 def passenger_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -431,37 +455,37 @@ def passenger_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataF
 
 def implied_usd_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """US dollars per currency unit implied by the supplied estimates, per booking month."""
-    return analytics.implied_usd_rate(_star(spark, tables_dir))
+    return analytics.implied_usd_rate(_line_star(spark, tables_dir))
 
 
 def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tickets whose USD estimate is off the currency's median rate by over a factor two."""
-    return analytics.price_outliers(_star(spark, tables_dir))
+    return analytics.price_outliers(_line_star(spark, tables_dir, numbered=True))
 
 
 def approx_distinct_passengers_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct passengers per airline name."""
-    return analytics.approx_distinct_passengers_by_airline(_star(spark, tables_dir))
+    return analytics.approx_distinct_passengers_by_airline(_line_star(spark, tables_dir))
 
 
 def approx_delay_quantiles_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate delay percentiles per airline name."""
-    return analytics.approx_delay_quantiles_by_airline(_star(spark, tables_dir))
+    return analytics.approx_delay_quantiles_by_airline(_line_star(spark, tables_dir))
 
 
 def approx_top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routes carrying at least one percent of all flights."""
-    return analytics.approx_top_routes(_star(spark, tables_dir))
+    return analytics.approx_top_routes(_line_star(spark, tables_dir))
 
 
 def airport_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected airport networks over flown routes."""
-    return analytics.airport_network_components(_star(spark, tables_dir))
+    return analytics.airport_network_components(_line_star(spark, tables_dir))
 
 
 def hub_hop_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fewest legs from the busiest departure airport to every reachable airport."""
-    return analytics.hub_hop_distance(_star(spark, tables_dir))
+    return analytics.hub_hop_distance(_line_star(spark, tables_dir))
 
 
 # Tickets and passengers over time --------------------------------------------------------
@@ -519,7 +543,7 @@ def repair_ticket_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prices with thousands separators, repaired; also writes a warehouse whose facts have them."""
     accepted = prepare_lines(spark, tables_dir).accepted
     repairs = written(maintenance.repaired_prices(accepted), "repaired-prices")
-    load.write_star(load.star_of(maintenance.with_repaired_prices(accepted, repairs)), new_run_folder(spark, "warehouse"))
+    load.write_star(resolve_lines(maintenance.with_repaired_prices(accepted, repairs)), new_run_folder(spark, "warehouse"))
     return repairs
 
 
@@ -647,7 +671,7 @@ def passenger_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passengers clustered by travel behaviour into a few segments."""
     from aerostar.plans import models
 
-    return models.passenger_segments(_star(spark, tables_dir))
+    return models.passenger_segments(_line_star(spark, tables_dir))
 
 
 def jdbc_round_trip(spark: SparkSession, tables_dir: str, url: str | None = None,

@@ -2,7 +2,7 @@
 
 Parquet tables do not enforce NOT NULL, widths, primary keys or foreign keys,
 so each constraint is a job over the data: one aggregate pass for NULLs and
-widths, a grouped count for keys, an anti join for references. The results
+widths, a grouped count for keys, a join of distinct keys for references. The results
 are small tables (one row per checked column or key).
 """
 
@@ -13,8 +13,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerostar.operators.dimensions import BROADCAST_MAX_ROWS
-
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -76,20 +74,20 @@ def check_keys(checks: list[tuple[DataFrame, Column, str]]) -> DataFrame:
     return _union_all([check_key(df, key, name) for df, key, name in checks])
 
 
-def check_foreign_key(fact: DataFrame, fk: str, dim: DataFrame, dim_key: str, dim_rows: int) -> DataFrame:
-    """NULL references and references to no dimension member, for one foreign key."""
-    keys = dim.select(F.col(dim_key).alias("_dk")).distinct()
-    if dim_rows <= BROADCAST_MAX_ROWS:
-        keys = F.broadcast(keys)
-    refs = fact.select(F.col(fk).alias("_fk"))
-    nulls = refs.agg(F.count_if(F.col("_fk").isNull()).alias("null_refs"))
-    orphans = (
-        refs.where(F.col("_fk").isNotNull())
-        .join(keys, F.col("_fk") == F.col("_dk"), "left_anti")
-        .agg(F.count(F.lit(1)).alias("orphans"))
-    )
-    return nulls.crossJoin(orphans).select(
-        F.lit(fk).alias("fk_column"),
-        F.col("null_refs").cast("bigint"),
-        F.col("orphans").cast("bigint"),
-    )
+def check_foreign_keys(fact: DataFrame, references: dict[str, str], keys: dict[str, DataFrame]) -> DataFrame:
+    """Per foreign key: NULL references, and references to no dimension member (orphans).
+
+    ``references`` maps each foreign key to its dimension, and ``keys`` each dimension to a
+    table of its keys in one column. The facts are read once: their keys are counted, and only
+    the distinct ones are compared with the dimensions.
+    """
+    used = (
+        fact.select(F.explode(F.array(*(
+            F.struct(F.lit(fk).alias("fk_column"), F.lit(table).alias("dim"), F.col(fk).alias("key")) for fk, table in references.items()))).alias("_r"))
+        .select("_r.*").groupBy("fk_column", "dim", "key").agg(F.count(F.lit(1)).alias("n")))
+    members = _union_all([table.toDF("key").distinct().select(F.lit(dim).alias("dim"), "key", F.lit(True).alias("found")) for dim, table in keys.items()])
+    counted = used.join(members, ["dim", "key"], "left").groupBy("fk_column").agg(
+        F.sum(F.when(F.col("key").isNull(), F.col("n"))).alias("null_refs"),
+        F.sum(F.when(F.col("key").isNotNull() & F.col("found").isNull(), F.col("n"))).alias("orphans"))
+    every = fact.sparkSession.createDataFrame([(fk,) for fk in references], "fk_column string")
+    return every.join(counted, "fk_column", "left").fillna(0)

@@ -1,131 +1,19 @@
-"""Dimension building blocks: first-line members, incremental merge, key lookup.
-
-A dimension member is identified by a match key (a natural key compared
-case-blind). Its stored values come from the first line, in a given order,
-that carries the key. Later lines never change a member.
-"""
+"""Look values up in a dimension by match key, a natural key compared case-blind."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
+#: Column of a dimension that holds each member's match key.
 MATCH = "_match"
 
-# Dimensions with at most this many members are broadcast to every task. The
-# count is known exactly when keys are assigned, so the bound is checked, not
-# estimated. Larger dimensions are joined with a shuffle that salts hot keys.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def first_line_values(
-    lines: DataFrame,
-    keys: str | list[str],
-    order_cols: list[str],
-    value_cols: list[str],
-) -> DataFrame:
-    """One row per non-null ``keys`` value with ``value_cols`` of its first line.
-
-    "First" is the least ``order_cols`` tuple. All values come from that one
-    line, NULLs included. The aggregate is a ``min`` over a struct, which Spark
-    pre-aggregates on the map side, so a key holding a third of all lines is
-    reduced inside every map task before the shuffle.
-    """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    fields = [F.col(c).alias(f"o{i}") for i, c in enumerate(order_cols)]
-    fields += [F.col(c).alias(f"v{i}") for i, c in enumerate(value_cols)]
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    first = (
-        lines.where(present)
-        .groupBy(*keys)
-        .agg(F.min(F.struct(*fields)).alias("_first"))
-    )
-    return first.select(
-        *keys,
-        *[F.col(f"_first.o{i}").alias(c) for i, c in enumerate(order_cols)],
-        *[F.col(f"_first.v{i}").alias(c) for i, c in enumerate(value_cols)],
-    )
-
-
-def lookup(
-    lines: DataFrame,
-    dim: DataFrame,
-    line_match: str,
-    dim_match: str,
-    take: list[tuple[str, str]],
-    dim_rows: int,
-    hot_min_rows: int | None = None,
-    salt_buckets: int = 32,
-) -> DataFrame:
-    """Left-join dimension values onto lines by match key; unmatched or NULL keys give NULL.
-
-    ``take`` lists (dimension column, output name) pairs. A dimension of at
-    most ``BROADCAST_MAX_ROWS`` members is broadcast. A larger one is joined
-    with a shuffle; match keys carried by at least ``hot_min_rows`` lines are
-    then spread over ``salt_buckets`` tasks (their dimension rows are copied to
-    each bucket), so one hot key cannot land in a single task.
-    """
-    right = dim.select(
-        F.col(dim_match).alias("_lk"), *[F.col(src).alias(dst) for src, dst in take]
-    )
-    if dim_rows <= BROADCAST_MAX_ROWS:
-        joined = lines.join(F.broadcast(right), F.col(line_match) == F.col("_lk"), "left")
-        return joined.drop("_lk")
-    return salted_left_join(lines, right, line_match, "_lk", hot_min_rows, salt_buckets).drop("_lk")
-
-
-def hot_keys(lines: DataFrame, col: str, min_rows: int) -> DataFrame:
-    """Values of ``col`` carried by at least ``min_rows`` lines.
-
-    There can be no more of them than total lines / ``min_rows``, which bounds
-    the broadcast of this set.
-    """
-    return (
-        lines.where(F.col(col).isNotNull())
-        .groupBy(col)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= min_rows)
-        .select(F.col(col).alias("_hot_key"))
-    )
-
 
-def salted_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    hot_min_rows: int | None,
-    buckets: int,
-) -> DataFrame:
-    """Shuffle left join on a unique right key, with hot left keys salted.
+def lookup(lines: DataFrame, dim: DataFrame, line_match: Column, take: list[tuple[str, str]]) -> DataFrame:
+    """Left-join dimension values onto lines; unmatched or NULL keys give NULL.
 
-    Each hot left row gets a salt from a hash of the whole row; the matching
-    right row is replicated once per salt value. Non-hot keys keep salt 0 and
-    join as usual. The result equals a plain left join.
+    ``take`` lists (dimension column, output name) pairs. Spark broadcasts a dimension that
+    is stored and small, and splits hot keys of a larger one (adaptive skew joins).
     """
-    if hot_min_rows is None:
-        total = left.count()
-        hot_min_rows = max(1, total // 1000)
-    hot = F.broadcast(hot_keys(left, left_key, hot_min_rows).withColumn("_is_hot", F.lit(True)))
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    salted_left = (
-        left.join(hot, F.col(left_key) == F.col("_hot_key"), "left")
-        .withColumn("_salt", F.when(F.col("_is_hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
-        .drop("_hot_key", "_is_hot")
-    )
-    salted_right = (
-        right.join(hot, F.col(right_key) == F.col("_hot_key"), "left")
-        .withColumn(
-            "_salt",
-            F.explode(
-                F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-            ),
-        )
-        .drop("_hot_key", "_is_hot")
-        .withColumnRenamed("_salt", "_rsalt")
-    )
-    cond = (F.col(left_key) == F.col(right_key)) & (F.col("_salt") == F.col("_rsalt"))
-    return salted_left.join(salted_right, cond, "left").drop("_salt", "_rsalt")
+    right = dim.select(F.col(MATCH).alias("_lk"), *[F.col(src).alias(dst) for src, dst in take])
+    return lines.join(right, line_match == F.col("_lk"), "left").drop("_lk")

@@ -1,9 +1,9 @@
 """The fifteen warehouse reports.
 
 Every report is a star join (fact to one or two dimensions, inner, so facts
-whose key is NULL drop out), an aggregate and a sort. Small dimensions are
-broadcast after a check of their exact member count, so the fact table is
-never shuffled for a join; the aggregates are partial on the map side and
+whose key is NULL drop out), an aggregate and a sort. Dimensions are stored
+tables whose size Spark knows, so small ones are broadcast and the fact table
+isn't shuffled for them; the aggregates are partial on the map side and
 shuffle only one row per group and task.
 
 Means and sums are computed on exact decimals and rounded half away from
@@ -136,13 +136,7 @@ def avg_bags_by_channel(star: Star) -> DataFrame:
 
 def cancellations_by_airline(star: Star) -> DataFrame:
     """Cancelled flights per airline name; airlines with none are absent."""
-    cancelled = star.dim("dim_status").where(F.upper("status") == "CANCELLED").select(
-        F.col("status_key").alias("_sk"))
-    member = star.dims["dim_status"]
-    from aerostar.operators.dimensions import BROADCAST_MAX_ROWS
-
-    if member.rows <= BROADCAST_MAX_ROWS:
-        cancelled = F.broadcast(cancelled)
+    cancelled = star.dim("dim_status").where(F.upper("status") == "CANCELLED").select(F.col("status_key").alias("_sk"))
     f = star.fact.join(cancelled, F.col("status_key") == F.col("_sk"), "left_semi")
     f = star.join_dim(f, "dim_airline", "airline_key", {"airline_name": "airline_name"})
     return (f.groupBy("airline_name").agg(_count().alias("cancellations"))
@@ -173,3 +167,27 @@ REPORTS = {
     "cancellations_by_airline": cancellations_by_airline,
     "flights_by_aircraft": flights_by_aircraft,
 }
+
+
+def report_lines(star: Star) -> DataFrame:
+    """All fifteen reports in one table: ``report, label_1, label_2, value, tickets``.
+
+    Labels are a report's key columns as text, ``value`` is its first measure, and
+    ``tickets`` the second one of the revenue report.
+    """
+    out = None
+    for name, report in REPORTS.items():
+        result = report(star)
+        keys = [c for c in result.columns if c in _LABELS]
+        value = next(c for c in result.columns if c not in (*keys, "tickets"))
+        row = result.select(
+            F.lit(name).alias("report"), F.col(keys[0]).cast("string").alias("label_1"),
+            (F.col(keys[1]) if len(keys) > 1 else F.lit(None)).cast("string").alias("label_2"), F.col(value).cast("double").alias("value"),
+            (F.col("tickets") if "tickets" in result.columns else F.lit(None)).cast("bigint").alias("tickets"))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+_LABELS = {
+    "airline_name", "destination", "gender", "status", "currency", "payment_method", "origin", "year", "month",
+    "sales_channel", "cabin_class", "nationality", "aircraft_type"}

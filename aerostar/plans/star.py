@@ -1,15 +1,14 @@
 """The flight star schema: ten dimensions and one fact table.
 
-One resolver serves every load mode. Given the lines to load (in delivery
-order) and any stored members, it
+One resolver serves every load mode. Given the accepted lines and any stored members, it
 
-1. finds each dimension's candidate members with the values of their first
-   line (a map-side-combined ``min`` per match key);
-2. keeps the candidates no stored member matches (a left anti join) and
-   numbers them after the largest stored key (distributed dense numbering);
-3. looks every line's values up in stored + new members (broadcast when the
-   member count is within a checked bound, else a salted shuffle join);
-4. numbers the facts in delivery order after the largest stored fact key.
+1. finds each dimension's candidate members with the place of their first line (a hashed
+   minimum per match key, in one pass for all dimensions);
+2. keeps the candidates no stored member matches (a left anti join), numbers them after the
+   largest stored key (distributed dense numbering) and fetches the values of their first lines;
+3. numbers the facts in delivery order after the largest stored fact key;
+4. looks every line's values up in stored and new members. Members are stored as tables, so
+   Spark knows their size and chooses how to join; skewed keys are split by adaptive execution.
 
 Airports are one dimension for two roles and dates one for three: members
 are numbered first by role, then by first line.
@@ -23,9 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostar.functions import calendar_attributes, match_key
-from aerostar.operators.dimensions import MATCH, first_line_values, lookup
+from aerostar.operators.dimensions import MATCH, lookup
 from aerostar.operators.numbering import assign_dense_keys, assign_dense_keys_grouped
-from aerostar.plans.staging import DELIVERY_ORDER
+from aerostar.session import new_run_folder, written
 
 
 @dataclass(frozen=True)
@@ -80,7 +79,7 @@ DATE = RoleDimSpec("dim_date", "date_key", "calendar_date",
                     ("booking_datetime", "booking_date_key")), "date")
 
 SIMPLE_DIMS = (AIRLINE, AIRPORT, PASSENGER, DATE, CHANNEL, PAYMENT, STATUS, AIRCRAFT, CABIN, CURRENCY)
-DIM_TABLES = tuple(d.table for d in SIMPLE_DIMS)
+KEYS = {d.table: d.key for d in SIMPLE_DIMS}
 
 FACT_COLUMNS = [
     "fact_key", "record_id", "flight_number", "seat",
@@ -115,11 +114,10 @@ RESOLVED_COLUMNS = [
 
 @dataclass
 class Member:
-    """A built dimension: its stored-column DataFrame (plus match key) and size."""
+    """A built dimension: its stored columns, plus the match key, and its number of new members."""
 
     spec: DimSpec | RoleDimSpec
     df: DataFrame
-    rows: int
     new_rows: int = 0
     new: DataFrame | None = None
 
@@ -148,19 +146,9 @@ class Star:
 
     def join_dim(self, facts: DataFrame, table: str, fk: str, columns: dict[str, str],
                  how: str = "inner") -> DataFrame:
-        """Join a dimension on ``fk`` and add ``columns`` (dimension column -> output name).
-
-        Dimensions within the broadcast bound are broadcast; the bound is
-        checked against the exact member count.
-        """
-        from aerostar.operators.dimensions import BROADCAST_MAX_ROWS
-
-        member = self.dims[table]
-        right = member.table.select(
-            F.col(member.spec.key).alias("_dk"), *[F.col(s).alias(d) for s, d in columns.items()]
-        )
-        if member.rows <= BROADCAST_MAX_ROWS:
-            right = F.broadcast(right)
+        """Join a dimension on ``fk`` and add ``columns`` (dimension column -> output name)."""
+        right = self.dim(table).select(
+            F.col(KEYS[table]).alias("_dk"), *[F.col(s).alias(d) for s, d in columns.items()])
         return facts.join(right, F.col(fk) == F.col("_dk"), how).drop("_dk")
 
 
@@ -168,9 +156,9 @@ def _date_of(c: Column) -> Column:
     return F.to_date(c)
 
 
-# Every dimension's candidates share one generic layout so that all ten are
-# aggregated in one pass and numbered in one pass. ``v_*`` columns carry the
-# stored values; a dimension leaves the ones it does not use NULL.
+# New members of all dimensions share one layout, so that they are numbered and
+# stored in one pass. ``v_*`` columns carry the stored values; a dimension leaves
+# the ones it does not use NULL.
 _VALUE_COLUMNS = {
     "v_text": "string",
     "v_date": "date",
@@ -180,7 +168,8 @@ _VALUE_COLUMNS = {
     "v_nationality": "string",
 }
 _STORED_AS = {"airline_name": "v_name", "gender": "v_gender", "age": "v_age", "nationality": "v_nationality"}
-_ORDER = ["role", *DELIVERY_ORDER]
+#: Places of one role; the first lines of a later role come after all of an earlier one.
+_ROLE = 1 << 59
 
 
 def _is_date(spec) -> bool:
@@ -191,56 +180,64 @@ def _natural_value_column(spec) -> str:
     return "v_date" if _is_date(spec) else "v_text"
 
 
-def _generic(dim: str, match: Column, role: Column, order: list[Column], values: dict[str, Column]) -> list[Column]:
-    cols = [F.lit(dim).alias("dim"), match.cast("string").alias(MATCH), role.cast("int").alias("role"), *order]
-    for name, dtype in _VALUE_COLUMNS.items():
-        cols.append(values.get(name, F.lit(None)).cast(dtype).alias(name))
-    return cols
-
-
-def _line_match(spec, col: str) -> Column:
+def line_match(spec, col: str) -> Column:
     """Match key of a line value for ``spec``; dates match on their ISO text."""
     if _is_date(spec):
         return _date_of(F.col(col)).cast("string")
     return match_key(F.col(col))
 
 
-def _candidates(lines: DataFrame, spec) -> DataFrame:
-    """One row per line (and role) with a non-null value, in the generic layout."""
-    order = [F.col(c) for c in DELIVERY_ORDER]
-    if isinstance(spec, RoleDimSpec):
-        items = []
-        for rank, (col, _) in enumerate(spec.roles):
-            value = _date_of(F.col(col)) if _is_date(spec) else F.col(col)
-            items.append(F.struct(F.lit(rank).alias("role"), value.alias("value"),
-                                  _line_match(spec, col).alias("match")))
-        exploded = lines.select(*DELIVERY_ORDER, F.explode(F.array(*items)).alias("_r"))
-        values = {_natural_value_column(spec): F.col("_r.value")}
-        out = exploded.select(*_generic(spec.table, F.col("_r.match"), F.col("_r.role"), order, values))
-    else:
-        values = {"v_text": F.col(spec.source)}
-        for stored_col, line_col in spec.attributes:
-            values[_STORED_AS[stored_col]] = F.col(line_col)
-        out = lines.select(*_generic(spec.table, _line_match(spec, spec.source), F.lit(0), order, values))
-    return out.where(F.col(MATCH).isNotNull())
+def line_columns(spec) -> list[str]:
+    """Line columns that name members of a dimension, in numbering order."""
+    return [c for c, _ in spec.roles] if isinstance(spec, RoleDimSpec) else [spec.source]
+
+
+def first_places(lines: DataFrame, specs) -> DataFrame:
+    """``dim``, match key and ``place`` (by role and line) of every member that the lines name."""
+    named = [F.struct(F.lit(spec.table).alias("dim"), line_match(spec, column).alias(MATCH), (F.col("line_order") + role * _ROLE).alias("place"))
+             for spec in specs for role, column in enumerate(line_columns(spec))]
+    return (lines.select(F.explode(F.array(*named)).alias("_n")).select("_n.*").where(F.col(MATCH).isNotNull())
+            .groupBy("dim", MATCH).agg(F.min("place").alias("place")))
+
+
+def with_first_values(places: DataFrame, lines: DataFrame, specs) -> DataFrame:
+    """Add the values that each member's first line holds, NULLs included."""
+    values: dict[str, list[tuple[str, Column]]] = {name: [] for name in _VALUE_COLUMNS}
+    for spec in specs:
+        if isinstance(spec, RoleDimSpec):  # the match key of a role's value is the value itself
+            values[_natural_value_column(spec)].append((spec.table, F.col(MATCH)))
+        else:
+            values["v_text"].append((spec.table, F.col(spec.source)))
+            for stored_col, line_col in spec.attributes:
+                values[_STORED_AS[stored_col]].append((spec.table, F.col(line_col)))
+    columns = sorted({c for spec in specs if isinstance(spec, DimSpec) for c in (spec.source, *(a for _, a in spec.attributes))})
+    if columns:
+        places = places.join(lines.select("line_order", *columns), F.col("place") % _ROLE == F.col("line_order"), "left")
+
+    def chosen(name: str, dtype: str) -> Column:
+        found = F.lit(None)
+        for table, value in values[name]:
+            found = F.when(F.col("dim") == table, value).otherwise(found)
+        return found.cast(dtype).alias(name)
+
+    kept = [c for c in places.columns if c not in (*columns, "line_order", "place")]
+    return places.select(*kept, *(chosen(name, dtype) for name, dtype in _VALUE_COLUMNS.items()))
 
 
 def _stored_generic(spec, stored: DataFrame) -> DataFrame:
-    """Stored members in the generic layout, keeping their keys."""
+    """Stored members in the shared layout, keeping their keys."""
     natural = F.col(spec.natural)
     match = natural.cast("string") if _is_date(spec) else match_key(natural)
     values = {_natural_value_column(spec): natural}
     if isinstance(spec, DimSpec):
         for stored_col, _ in spec.attributes:
             values[_STORED_AS[stored_col]] = F.col(stored_col)
-    order = [F.lit(None).cast("timestamp").alias("received_at"),
-             F.lit(None).cast("bigint").alias("batch_id"),
-             F.lit(None).cast("int").alias("line_no")]
-    cols = _generic(spec.table, match, F.lit(0), order, values)
-    return stored.select(*cols, F.col(spec.key).cast("bigint").alias("_key"))
+    return stored.select(
+        F.lit(spec.table).alias("dim"), match.alias(MATCH), F.col(spec.key).cast("bigint").alias("_key"),
+        *(values.get(name, F.lit(None)).cast(dtype).alias(name) for name, dtype in _VALUE_COLUMNS.items()))
 
 
-def _member_frame(spec, generic: DataFrame) -> DataFrame:
+def member_frame(spec, generic: DataFrame) -> DataFrame:
     """Stored columns of one dimension (plus its match key) from the generic layout."""
     cols = [F.col("_key").alias(spec.key), F.col(_natural_value_column(spec)).alias(spec.natural)]
     if isinstance(spec, DimSpec):
@@ -251,79 +248,59 @@ def _member_frame(spec, generic: DataFrame) -> DataFrame:
     return out
 
 
-def _max_key(stored: DataFrame, key: str) -> int:
-    value = stored.agg(F.max(key)).first()[0]
-    return int(value or 0)
-
-
 def build_members(lines: DataFrame, specs=SIMPLE_DIMS, stored: dict[str, DataFrame] | None = None
                   ) -> dict[str, Member]:
     """Stored members plus new first-line members of ``lines`` for every spec.
 
-    All candidates are aggregated in one shuffle and all new members are
-    numbered in one pass, each dimension after its largest stored key.
+    New members of all dimensions are found, numbered (each dimension after its largest
+    stored key) and stored in one pass.
     """
     stored = stored or {}
-    cands = None
-    for spec in specs:
-        c = _candidates(lines, spec)
-        cands = c if cands is None else cands.unionByName(c)
-    first = first_line_values(cands, ["dim", MATCH], _ORDER, list(_VALUE_COLUMNS))
-    starts, stored_rows, stored_generic = {}, {}, None
-    for spec in specs:
-        if spec.table in stored:
-            table = stored[spec.table]
-            g = _stored_generic(spec, table)
-            stored_generic = g if stored_generic is None else stored_generic.unionByName(g)
-            starts[spec.table] = _max_key(table, spec.key)
-            stored_rows[spec.table] = table.count()
-    if stored_generic is not None:
-        first = first.join(stored_generic.select("dim", MATCH).distinct(), ["dim", MATCH], "left_anti")
-    keyed, added = assign_dense_keys_grouped(first, "dim", _ORDER, "_key", starts)
+    spark = lines.sparkSession
+    places = first_places(lines, specs)
+    known = {spec.table: _stored_generic(spec, stored[spec.table]) for spec in specs if spec.table in stored}
+    starts = {table: int(members.agg(F.max("_key")).first()[0] or 0) for table, members in known.items()}
+    for members in known.values():
+        places = places.join(members.select("dim", MATCH), ["dim", MATCH], "left_anti")
+    keyed, added = assign_dense_keys_grouped(places, "dim", ["place"], "_key", starts)
+    new = with_first_values(keyed, lines, specs).select("dim", MATCH, "_key", *_VALUE_COLUMNS)
+    folder = new_run_folder(spark, "members")
+    new.write.partitionBy("dim").parquet(folder)
+    schema = new.drop("dim").schema
     members = {}
     for spec in specs:
-        new = _member_frame(spec, keyed)
-        df = new
-        if spec.table in stored:
-            df = _member_frame(spec, stored_generic).unionByName(new)
-        rows = stored_rows.get(spec.table, 0) + added.get(spec.table, 0)
-        members[spec.table] = Member(spec, df, rows, added.get(spec.table, 0), new)
+        own = spark.read.schema(schema).parquet(f"{folder}/dim={spec.table}") if added.get(spec.table) else spark.createDataFrame([], schema)
+        own = own.withColumn("dim", F.lit(spec.table))
+        every = known[spec.table].unionByName(own) if spec.table in known else own
+        members[spec.table] = Member(spec, member_frame(spec, every), added.get(spec.table, 0), member_frame(spec, own))
     return members
 
 
-def _lookup_member(lines: DataFrame, member: Member, line_match: Column, take: list[tuple[str, str]],
-                   hot_min_rows: int | None) -> DataFrame:
-    tmp = "_line_match"
-    with_match = lines.withColumn(tmp, line_match)
-    out = lookup(with_match, member.df, tmp, MATCH, take, member.rows, hot_min_rows)
-    return out.drop(tmp)
-
-
 def resolve_lines(
     lines: DataFrame,
     stored: dict[str, DataFrame] | None = None,
     fact_key_start: int = 0,
-    hot_min_rows: int | None = None,
+    naming: DataFrame | None = None,
 ) -> Star:
-    """Build members for ``lines`` and number their facts; see the module docstring.
+    """Build members and number one fact for each of ``lines``; see the module docstring.
 
-    ``lines`` are accepted staged lines with ``received_at``. ``stored`` maps
-    dimension table names to stored member tables that must be kept as they are.
+    ``lines`` are accepted lines with their ``line_order``. ``stored`` maps dimension
+    table names to stored member tables that must be kept as they are. Members come from
+    ``naming`` if it is given: all accepted lines, where only some of them become facts.
     """
-    members = build_members(lines, SIMPLE_DIMS, stored)
-    out = lines
+    members = build_members(naming if naming is not None else lines, SIMPLE_DIMS, stored)
+    facts, fact_rows = assign_dense_keys(lines, ["line_order"], "fact_key", fact_key_start)
     for spec in SIMPLE_DIMS:
-        member = members[spec.table]
+        member = members[spec.table].df
         if isinstance(spec, RoleDimSpec):
             # A role member's stored value equals the line's cleaned value, so
             # only the key is looked up.
             for col, fk in spec.roles:
-                out = _lookup_member(out, member, _line_match(spec, col), [(spec.key, fk)], hot_min_rows)
+                facts = lookup(facts, member, line_match(spec, col), [(spec.key, fk)])
         else:
             take = [(spec.key, spec.fact_key), (spec.natural, f"_m_{spec.natural}")]
             take += [(a, f"_m_{a}") for a, _ in spec.attributes if spec is AIRLINE]
-            out = _lookup_member(out, member, match_key(F.col(spec.source)), take, hot_min_rows)
-    facts, fact_rows = assign_dense_keys(out, DELIVERY_ORDER, "fact_key", fact_key_start)
+            facts = lookup(facts, member, match_key(F.col(spec.source)), take)
     resolved = facts.select(
         "fact_key", "record_id", "batch_id", "line_no", "received_at",
         F.col("_m_airline_code").alias("airline_code"),
@@ -344,6 +321,7 @@ def resolve_lines(
         "bags_total", "bags_checked",
         *FOREIGN_KEYS.keys(),
     )
+    resolved = written(resolved, "facts")
     fact = resolved.select(*FACT_COLUMNS)
     return Star(fact=fact, dims=members, resolved=resolved, fact_rows=fact_rows)
 
@@ -355,6 +333,6 @@ def read_star(spark, warehouse_dir: str) -> Star:
         df = spark.read.parquet(f"{warehouse_dir}/{spec.table}")
         natural = F.col(spec.natural)
         m = natural.cast("string") if _is_date(spec) else match_key(natural)
-        dims[spec.table] = Member(spec, df.withColumn(MATCH, m), df.count())
+        dims[spec.table] = Member(spec, df.withColumn(MATCH, m))
     fact = spark.read.parquet(f"{warehouse_dir}/fact_flight")
     return Star(fact=fact, dims=dims)

@@ -13,7 +13,7 @@ def spark():
         .appName("aerostar-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.shuffle.partitions", "4")
         .config("spark.checkpoint.dir", scratch)
         .getOrCreate()
     )

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from aerostar.functions import parse_day_first
 from aerostar.operators import constraints
-from aerostar.plans import load, reports
+from aerostar.operators.numbering import assign_dense_keys
+from aerostar.plans import analytics, reports
+from aerostar.plans.line_star import LineStar
 from aerostar.plans.lines import lines_from_frames
+from aerostar.plans.star import SIMPLE_DIMS, first_places, resolve_lines
 
 RECEIVED = dt.datetime(2025, 12, 31, 12, 0)
 
@@ -47,7 +50,17 @@ def _frames(spark):
 @pytest.fixture(scope="module")
 def star(spark):
     f, p = _frames(spark)
-    return load.build_star(lines_from_frames(f, p))
+    return resolve_lines(lines_from_frames(f, p).accepted)
+
+
+@pytest.fixture(scope="module")
+def lines(spark):
+    return lines_from_frames(*_frames(spark))
+
+
+@pytest.fixture(scope="module")
+def line_star(lines):
+    return LineStar(lines.accepted)
 
 
 def rows(df, *cols):
@@ -69,7 +82,7 @@ def test_dimensions(star):
 
 def test_date_dimension_day_first(spark):
     f, p = _frames(spark)
-    day_first = load.build_star(lines_from_frames(f, p, parse_day_first))
+    day_first = resolve_lines(lines_from_frames(f, p, parse_day_first).accepted)
     assert day_first.dim("dim_date").count() == 8
     assert rows(reports.flights_by_month(day_first), "year", "month", "flights") == [
         (2025, 3, 2), (2025, 4, 2), (2025, 12, 1)]
@@ -79,7 +92,10 @@ def test_fact_keys_follow_delivery_order(star):
     assert [r["fact_key"] for r in star.fact.orderBy("record_id").collect()] == [1, 2, 3, 4, 5, 6]
 
 
-def test_reports(star):
+@pytest.mark.parametrize("kind", ["star", "line_star"])
+def test_reports(kind, request):
+    star = request.getfixturevalue(kind)
+
     def as_set(df, *cols):
         return set(rows(df, *cols))
 
@@ -112,19 +128,74 @@ def test_reports(star):
     assert as_set(reports.flights_by_aircraft(star), "aircraft_type", "flights") == {("A320", 3), ("B737", 3)}
 
 
-def test_second_append_reuses_members(spark, star):
+def test_a_report_builds_only_its_own_dimension(lines):
+    star = LineStar(lines.accepted)
+    plan = reports.flights_by_airline(star)._jdf.queryExecution().toString()
+    assert set(star.dims) == {"dim_airline"} and "BroadcastHashJoin" in plan
+    reports.top_routes(star), reports.flights_by_month(star)
+    assert set(star.dims) == {"dim_airline"}
+
+
+def test_first_lines_are_found_by_hashing(lines):
+    assert "SortAggregate" not in first_places(lines.accepted, SIMPLE_DIMS)._jdf.queryExecution().toString()
+
+
+def test_all_reports_in_one_table(line_star):
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in reports.report_lines(line_star).collect()}
+    assert got["flights_by_month", "2025", "3"] == (3.0, None) and got["top_routes", "MAD", "JFK"] == (2.0, None)
+    assert got["revenue_by_currency", "EUR", None] == (198.0, 2) and got["passengers_by_gender", None, None] == (1.0, None)
+    assert len({report for report, *_ in got}) == 15
+
+
+def test_scorecard_and_routes(line_star):
+    assert set(map(tuple, analytics.airline_scorecard(line_star).collect())) == {
+        ("AMERICAN", 3, 1, 1, 0, 1 / 3, 0.0, 12.5), ("IBERIA", 2, 0, 1, 1, 0.0, 0.5, 45.0)}
+    assert set(map(tuple, analytics.route_performance(line_star).collect())) == {
+        ("MAD", "JFK", 2, 0, 480.0, 22.5), ("JFK", "GUA", 1, 1, None, None), ("JFK", "MAD", 1, 0, 420.0, 10.0),
+        ("GUA", "JFK", 1, 0, 240.0, 15.0), ("GUA", "MEX", 1, 0, 90.0, -5.0)}
+    assert set(map(tuple, analytics.airport_traffic(line_star).collect())) == {("MAD", 2, 1, 3), ("JFK", 2, 3, 5), ("GUA", 2, 1, 3), ("MEX", 0, 1, 1)}
+    assert rows(analytics.approx_top_routes(line_star), "origin", "destination", "est_flights")[0] == ("MAD", "JFK", 2.0)
+
+
+def test_revenue_channels_and_lead_times(line_star):
+    assert rows(analytics.monthly_revenue_by_currency(line_star), "year", "month", "currency", "revenue", "tickets") == [
+        (2025, 2, "EUR", 120.4, 1), (2025, 2, "GTQ", None, 1), (2025, 3, "EUR", 77.6, 1), (2025, 3, "USD", 500.0, 1),
+        (2025, 11, "MXN", 200.0, 1), (2025, 11, "USD", 900.0, 1)]
+    rollup = set(map(tuple, analytics.channel_payment_rollup(line_star).collect()))
+    assert len(rollup) == 9 and {("channel", "WEB", None, 2), ("channel", "AGENCIA", None, 1), ("total", None, None, 5)} < rollup
+    assert rows(analytics.booking_lead_time_by_cabin(line_star), "cabin_class", "tickets", "avg_lead_days", "min_lead_days", "max_lead_days") == [
+        ("BUSINESS", 1, 3.0, 3, 3), ("ECONOMY", 3, 33.0, 33, 33), ("FIRST", 1, 46.0, 46, 46)]
+    rates = {(r["month"], r["currency"]): r["usd_per_unit"] for r in analytics.implied_usd_rate(line_star).collect()}
+    assert rates[3, "EUR"] == pytest.approx(84 / 77.6) and rates[11, "MXN"] == pytest.approx(11 / 200) and len(rates) == 5
+
+
+def test_passenger_analyses(lines, line_star):
+    day = dt.date
+    assert set(map(tuple, analytics.passenger_travel_history(line_star).collect())) == {
+        ("P1", 2, day(2025, 3, 25), day(2025, 4, 3), 2, 214.0), ("P2", 1, day(2025, 3, 4), day(2025, 3, 4), 1, 500.0),
+        ("P3", 1, day(2025, 3, 25), day(2025, 3, 25), 1, 160.0), ("P4", 1, day(2025, 12, 31), day(2025, 12, 31), 1, 900.0),
+        ("P5", 1, None, None, 1, 11.0)}
+    assert [tuple(r) for r in analytics.passenger_attribute_conflicts(lines.accepted).collect()] == [("P1", 2, 1, 1, 2)]
+    assert set(map(tuple, analytics.approx_distinct_passengers_by_airline(line_star).collect())) == {("AMERICAN", 3.0), ("IBERIA", 2.0)}
+    assert set(map(tuple, analytics.approx_delay_quantiles_by_airline(line_star).collect())) == {
+        ("AMERICAN", 2, 10.0, 15.0, 15.0), ("IBERIA", 1, 45.0, 45.0, 45.0)}
+
+
+def test_calendar_and_airport_network(line_star):
+    days = {r["calendar_date"]: (r["flights"], r["cancelled"]) for r in analytics.daily_departures_calendar(line_star).collect()}
+    assert len(days) == 303 and days[dt.date(2025, 3, 25)] == (2, 1) and days[dt.date(2025, 3, 5)] == (0, 0)
+    assert {tuple(r) for r in analytics.airport_network_components(line_star).collect()} == {(a, "GUA", 4) for a in ("GUA", "JFK", "MAD", "MEX")}
+    assert rows(analytics.hub_hop_distance(line_star), "airport_code", "hops") == [("GUA", 0), ("JFK", 1), ("MEX", 1), ("MAD", 2)]
+
+
+def test_prices_far_from_the_usual_rate(spark):
+    """Three made-up tickets in dollars, one of them read a thousand times too small."""
     f, p = _frames(spark)
-    lines = lines_from_frames(f, p)
-    airlines = star.dim("dim_airline")
-    passengers = star.dim("dim_passenger")
-    stored_facts = star.fact.select("fact_key", "record_id", F.lit(1).cast("bigint").alias("batch_id"))
-    again = load.load_append_all(lines, airlines, passengers, stored_facts)
-    assert again.fact.count() == 6
-    assert sorted(r["fact_key"] for r in again.fact.collect()) == [7, 8, 9, 10, 11, 12]
-    assert again.dims["dim_airline"].new_rows == 0
-    assert again.dims["dim_passenger"].new_rows == 0
-    skipped = load.load_new_deliveries(lines, airlines, passengers, stored_facts)
-    assert skipped.fact.count() == 0
+    prices = F.when(F.col("line_no") == 2, "1,500").otherwise("500")
+    lines = lines_from_frames(f, p.withColumn("currency", F.lit("USD")).withColumn("ticket_price", prices).withColumn(
+        "ticket_price_usd_est", F.when(F.col("line_no") == 2, "1500").otherwise("500"))).accepted
+    got = analytics.price_outliers(LineStar(assign_dense_keys(lines, ["line_order"], "fact_key")[0])).collect()
+    assert [tuple(r) for r in got] == [(2, 2, "USD", 1.5, 1500.0, 1000.0, 1.0)]
 
 
 def test_jdbc_round_trip_keeps_every_row(star):

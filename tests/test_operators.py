@@ -3,8 +3,8 @@ import random
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from aerostar.operators.constraints import check_key
-from aerostar.operators.dimensions import first_line_values, salted_left_join
+from aerostar.operators.constraints import check_foreign_keys, check_key
+from aerostar.operators.dimensions import MATCH, lookup
 from aerostar.operators.numbering import assign_dense_keys, assign_dense_keys_grouped
 from aerostar.plans.analytics import lower_median
 
@@ -29,23 +29,19 @@ def test_grouped_keys_restart_per_group(spark):
     assert sizes == {"a": 333, "b": 167}
 
 
-def test_first_line_values_take_one_whole_line(spark):
-    rows = [("K", 3, None, "x"), ("K", 1, None, None), ("K", 2, 5, "y"), ("J", 9, 1, "z")]
-    df = spark.createDataFrame(rows, "k string, o int, a int, b string")
-    got = {r["k"]: (r["o"], r["a"], r["b"]) for r in first_line_values(df, "k", ["o"], ["a", "b"]).collect()}
-    assert got == {"K": (1, None, None), "J": (9, 1, "z")}
+def test_lookup_keeps_lines_without_a_member(spark):
+    lines = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id int, key string")
+    dim = spark.createDataFrame([("A", 7)], f"{MATCH} string, k int")
+    assert sorted(lookup(lines, dim, F.upper("key"), [("k", "fk")]).collect()) == [(1, "a", 7), (2, "b", None), (3, None, None)]
 
 
-def test_salted_join_equals_plain_left_join(spark):
-    rng = random.Random(3)
-    # One key carries most of the rows, as a hot agency booking would.
-    left = spark.createDataFrame(
-        [(i, "HOT" if rng.random() < 0.6 else f"k{rng.randint(0, 40)}") for i in range(2000)] + [(9999, None)],
-        "id int, key string")
-    right = spark.createDataFrame([("HOT", 0)] + [(f"k{j}", j) for j in range(0, 40, 2)], "rk string, val int")
-    salted = salted_left_join(left, right, "key", "rk", hot_min_rows=100, buckets=8)
-    plain = left.join(right, left.key == right.rk, "left")
-    assert sorted(salted.select("id", "val").collect()) == sorted(plain.select("id", "val").collect())
+def test_foreign_keys_count_missing_and_dangling_references(spark):
+    facts = spark.createDataFrame([(1, 1), (1, 9), (None, 9), (5, None)], "a long, b long")
+    members = spark.createDataFrame([(1,), (5,)], "k long")
+    got = check_foreign_keys(facts, {"a": "dim", "b": "dim"}, {"dim": members})
+    assert {tuple(r) for r in got.collect()} == {("a", 1, 0), ("b", 1, 2)}
+    empty = check_foreign_keys(facts.limit(0), {"a": "dim"}, {"dim": members})
+    assert [tuple(r) for r in empty.collect()] == [("a", 0, 0)]
 
 
 def test_lower_median_matches_sorting(spark):
