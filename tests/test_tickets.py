@@ -45,7 +45,7 @@ def _set(df, *columns):
 
 def test_corrections_replace_earlier_lines_in_any_order_of_merging(spark, accepted):
     whole = _set(tickets.merge_into_tickets(accepted, tempfile.mkdtemp(prefix="run-", dir="/tmp")), *tickets.TICKET_COLUMNS)
-    short = {(r[0], r[1], r[2], r[12], *r[-2:]) for r in whole}
+    short = {(*r[:3], r[tickets.TICKET_COLUMNS.index("status")], *r[-2:]) for r in whole}
     assert short == {(1, 2, 1, "Cancelled", 2, "ON_TIME"), (2, 1, 2, None, 1, None), (3, 1, 3, "ON_TIME", 1, "ON_TIME"),
                      (4, 3, 1, "DELAYED", 2, "ON_TIME"), (5, 2, 2, "ON_TIME", 1, "ON_TIME"), (6, 3, 2, "ON_TIME", 1, "ON_TIME")}
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -72,7 +72,8 @@ def test_overlaps_equal_comparing_all_pairs(spark, accepted):
     assert _set(tickets.overlapping_tickets(latest), "record_id", "overlaps") == {(2, 2), (3, 2), (4, 2)}
     rng = random.Random(4)
     start = dt.datetime(2025, 1, 1)
-    flights = [(k, rng.choice("ab"), start + dt.timedelta(hours=h := rng.randint(0, 90)), start + dt.timedelta(hours=h + rng.randint(-1, 20)), None) for k in range(90)]
+    departures = [start + dt.timedelta(hours=rng.randint(0, 90)) for _ in range(90)]
+    flights = [(k, rng.choice("ab"), at, at + dt.timedelta(hours=rng.randint(-1, 20)), None) for k, at in enumerate(departures)]
     got = _set(tickets.overlapping_tickets(spark.createDataFrame(
         flights, "record_id long, passenger_id string, departure_datetime timestamp_ntz, arrival_datetime timestamp_ntz, status string")), "record_id", "overlaps")
     flown = [f for f in flights if f[2] < f[3]]
