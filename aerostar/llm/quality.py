@@ -157,16 +157,17 @@ def _parts(rows: DataFrame) -> DataFrame:
     """
     counts = rows.where("not base_failed").groupBy("lang", "source").agg(F.count("*").alias("n"))
     language = Window.partitionBy("lang")
-    own, whole = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang"))
-    named = stored(
+    named = lambda *columns: F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})  # a NULL source is not the whole language
+    own, whole = named("lang", "source"), named("lang")
+    groups = stored(
         counts.withColumn("of_language", F.sum("n").over(language)).withColumn("least", F.min("n").over(language)).select(
             F.col("lang").alias("of_lang"), F.col("source").alias("of_source"),
             F.when(F.col("n") >= LEAST_GROUP, own).when(F.col("of_language") >= LEAST_GROUP, whole).otherwise("all").alias("part"),
             F.when((F.col("of_language") >= LEAST_GROUP) & (F.col("least") < LEAST_GROUP), whole).alias("shared")), "groups")
-    everything = F.lit(None if named.where("part = 'all'").isEmpty() else "all").cast("string")
-    named = named.withColumn("describes", F.array_distinct(F.array_compact(F.array("part", "shared", everything)))).drop("shared")
+    everything = F.lit(None if groups.where("part = 'all'").isEmpty() else "all").cast("string")
+    groups = groups.withColumn("describes", F.array_distinct(F.array_compact(F.array("part", "shared", everything)))).drop("shared")
     return rows.join(
-        named, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left").drop("of_lang", "of_source")
+        groups, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left").drop("of_lang", "of_source")
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 
 from aerostar.llm.quality import judge_documents
@@ -15,3 +17,12 @@ def test_small_sources_are_judged_by_their_language(spark):
     kept = {r["doc_id"] for r in judge_documents(spark.createDataFrame(rows, "doc_id long, lang string, source string, text string")).where("kept").collect()}
     assert not kept & {1000, 1001, 2000}
     assert {1002, 2001} <= kept and len(kept) >= 395
+
+
+def test_a_missing_source_is_judged_by_its_own_documents(spark):
+    """Made-up texts: those without a source are all alike, and those of another small source don't change that."""
+    rng = random.Random(1)
+    text = lambda: " ".join("".join(rng.choices("abcdefghij", k=rng.randint(3, 9))) for _ in range(80))
+    rows = [(k, "en", None, text()) for k in range(250)] + [(300 + k, "en", "small", text().upper() + " #!" * 40) for k in range(3)]
+    got = {r["doc_id"]: r["kept"] for r in judge_documents(spark.createDataFrame(rows, "doc_id long, lang string, source string, text string")).collect()}
+    assert sum(got[k] for k in range(250)) >= 245 and not any(got[300 + k] for k in range(3))
