@@ -25,8 +25,7 @@ def _in_held_out_fold() -> Column:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
     """Toxicity model learnt from the labelled documents outside the held-out fold."""
-    known = labels.where(~_in_held_out_fold()).select("doc_id", "toxic")
-    return toxicity.fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.fit(docs, labels.where(~_in_held_out_fold()))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -169,15 +169,15 @@ def _fit_curve(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
     return tuple(float(c) for c in curve)
 
 
-def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
-    """Learn stems and curve from ``doc_id, text, toxic``; rows with a NULL label do not count.
+def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
+    """Learn stems and curve from the ``text`` of documents and the ``toxic`` label of their ``doc_id``; NULL labels do not count.
 
-    At most ``sample`` rows are used, so what is gathered on the driver, stem counts and
-    five numbers per document, has a bound.
+    At most ``sample`` labels are used, chosen before any text is read. So they can be sent to
+    every task, no text is shuffled, and what is gathered on the driver, stem counts and five
+    numbers per document, has a bound.
     """
-    rows = stored(
-        labelled.where("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("text", "toxic")
-        .repartition(32), "labelled")
+    chosen = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample)
+    rows = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled")
     toxic_rows, clean_rows = rows.where("toxic = 1"), rows.where("toxic != 1")
     toxic, clean = toxic_rows.count(), clean_rows.count()
     if not toxic or not clean:

@@ -1,4 +1,4 @@
-from aerostar.llm.toxicity import REPORTED, TARGETED, THREAT, Grammar
+from aerostar.llm.toxicity import REPORTED, TARGETED, THREAT, Grammar, fit, score
 
 
 def test_a_clause_is_read_to_its_ends():
@@ -8,3 +8,13 @@ def test_a_clause_is_read_to_its_ends():
     assert weights(f"kill{far} you") == weights("kill you") == [THREAT * TARGETED]
     assert weights(f"someone said{far} idiot") == weights("someone said idiot") == [REPORTED]
     assert weights(f"kill{far}. you") == []
+
+
+def test_labelled_insults_are_learnt(spark):
+    """Made-up texts; odd rows carry the insult, and some documents or labels lack an id, a text or a value."""
+    text = lambda k: f"you are a blorfhead number {k}" if k % 2 else f"here is a plain text number {k}"
+    docs = spark.createDataFrame([(k, text(k), 1) for k in range(200)] + [(None, text(1), 1), (500, None, 1)], "doc_id long, text string, toxic int")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(120)] + [(None, 1), (500, None), (501, 1)], "doc_id long, toxic int")
+    got = {r["doc_id"]: r["predicted"] for r in score(docs, fit(docs, labels)).collect() if r["doc_id"] is not None}
+    assert all(got[k] == k % 2 for k in range(200)) and got[500] == 0
+    assert {r["predicted"] for r in score(docs, fit(docs, labels.limit(0))).collect()} == {0}
