@@ -1,21 +1,14 @@
 """Exact self-join of documents by the Jaccard similarity of their word shingles.
 
-Jaccard distance is a metric, so the join can cut the space of shingle sets into
-Voronoi regions around pivots and look for partners inside regions only.
-
-1. The first pivots are single shingles. A set is nearest to the pivots it holds,
-   and of those to the rarest. Two sets within the allowed distance need not have
-   the same nearest pivot, but they must share one of their ``size - needed + 1``
-   rarest, so that many regions receive a copy of a boundary document. Most
-   shingles belong to one document alone; a document with enough of those has no
-   partner and leaves at once.
-2. Regions that have documents in common are joined as one, so that each document's
-   set travels once.
-3. A region with too many documents is cut again around pivots that are documents.
-   Documents within the distance of their pivot are linked to it and need no
-   comparison with each other. The rest go to the region of their nearest pivot and,
-   by the triangle inequality, to each region whose pivot is at most twice the
-   distance farther. Regions are cut again until they are small enough.
+Jaccard distance is a metric, so the join can cut the space of shingle sets into regions
+around pivots and look for partners inside regions only.
+
+1. The pivots are single shingles. A set is nearest to the pivots it holds, and of those to
+   the rarest. Two sets within the allowed distance need not have the same nearest pivot, but
+   they must share one of their ``size - needed + 1`` rarest, so that many regions receive
+   a copy of a boundary document. Most shingles belong to one document alone; a document with
+   enough of those has no partner and leaves at once.
+2. Documents are connected before they are compared in full: see ``_connect``.
 
 Nothing is sampled or capped: every pair of different sets at or above the
 similarity ends in the same component.
@@ -33,18 +26,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostar.llm.components import connected_components
-from aerostar.llm.grouped import map_groups
 from aerostar.llm.storage import stored
 from aerostar.llm.words import WordHashes, shingle_hashes
 
-#: Documents that are joined in one task at most.
-REGION_SIZE = 512
 #: Shingles whose documents are counted, as a multiple of those that a prefix takes: with
 #: this many, nearly every original text has enough shingles of its own among them.
 COUNTED = 2.5
-#: Times that a region is cut before its documents are compared in blocks.
-LEVELS = 2
-PIVOTS = 8
 
 
 def _ratio(similarity: float) -> Fraction:
@@ -77,121 +64,86 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, width: int, t: Fracti
         run, "doc long, n_shingles long, print binary, counted array<long>, others array<long>")
 
 
-def _links_within(sets: list[np.ndarray], t: Fraction, joined: np.ndarray) -> np.ndarray:
-    """Label of the component of each set; sets with equal ``joined`` >= 0 are known to be connected."""
-    label = np.arange(len(sets))
-    for value in np.unique(joined[joined >= 0]):
-        own = np.flatnonzero(joined == value)
-        label[own] = own[0]
-    sizes = np.array([len(s) for s in sets])
-    values, of = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(of, kind="stable")
-    holders, starts = owner[order], np.searchsorted(of[order], np.arange(len(values) + 1))
-    ends = np.cumsum(sizes)
-    for x in range(len(sets)):
-        if (label == label[x]).all():
-            continue
-        own = of[ends[x] - sizes[x] : ends[x]]
-        own = own[starts[own + 1] - starts[own] > 1]
-        if not len(own):
-            continue
-        common = np.bincount(np.concatenate([holders[starts[v] : starts[v + 1]] for v in own]), minlength=len(sets))
-        near = np.flatnonzero(t.denominator * common >= t.numerator * (sizes + sizes[x] - common))
-        labels = np.unique(label[near])
-        if len(labels) > 1:
-            label[np.isin(label, labels)] = labels[0]
-    return label
-
-
-def _join_region(rows: pd.DataFrame, t: Fraction) -> pd.DataFrame | None:
-    """(a, b) links that connect the documents of a region as their similar pairs do."""
-    if len(rows) < 2:
-        return None
-    sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]]
-    label = _links_within(sets, t, rows["core"].to_numpy())
-    nodes = rows["node"].to_numpy()
-    out = pd.DataFrame({"a": nodes, "b": nodes[label]})
-    return out[out["a"] != out["b"]].drop_duplicates()
-
-
-def _cut(members: DataFrame, sizes: DataFrame, t: Fraction, level: int) -> tuple[DataFrame, DataFrame]:
-    """Cut regions around document pivots; returns the new members and the links to pivots."""
-    reach = float(1 - t)
-    place = F.pmod(F.xxhash64("node", F.lit(level)), F.lit(1_000_003)) / F.lit(1_000_003.0)
-    pivots = (
-        members.join(sizes, "region").where((F.col("core") < 0) & (place <= PIVOTS / F.col("open")))
-        .groupBy("region").agg(F.collect_list(F.struct("node", "shingles")).alias("pivots")))
-
-    def measured(a: np.ndarray, b: np.ndarray) -> tuple[float, bool]:
-        common = len(np.intersect1d(a, b, assume_unique=True))
-        union = len(a) + len(b) - common
-        return 1 - common / union, t.denominator * common >= t.numerator * union
-
-    def apart(pivots) -> list[tuple[int, np.ndarray]]:
-        """The pivots without those close to an earlier one: they would share their documents."""
-        chosen: list[tuple[int, np.ndarray]] = []
-        for pivot in sorted(pivots, key=lambda p: p["node"]):
-            own = np.frombuffer(pivot["shingles"], dtype=np.uint64)
-            if all(measured(own, other)[0] > 4 * reach for _, other in chosen):
-                chosen.append((pivot["node"], own))
-        return chosen
+def _sets(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
+    """``node`` and ``shingles`` (sorted 64-bit hashes) of the given documents; rows may repeat an id with other texts."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: tuple = (None, None)
+        hashes = WordHashes()
         for batch in batches:
-            rows = []
-            for region, node, data, core, pivots in batch.itertuples(index=False):
-                if pivots is None or not len(pivots):
-                    rows.append((region, node, data, core, None))
-                    continue
-                if known[0] != region:
-                    known = region, apart(pivots)
-                own = np.frombuffer(data, dtype=np.uint64)
-                far = [(*measured(own, other), pivot) for pivot, other in known[1]]
-                nearest = min(far)
-                for distance, linked, pivot in far:
-                    if distance <= nearest[0] + 2 * reach + 1e-9:
-                        key = xxhash.xxh3_64_intdigest(f"{region}/{level}/{pivot}".encode()) >> 1
-                        rows.append((key, node, data, pivot if linked else -1, pivot if linked else None))
-            yield pd.DataFrame(rows, columns=["region", "node", "shingles", "core", "pivot"]).astype({"pivot": "Int64"})
-
-    placed = stored(members.join(pivots, "region", "left").select("region", "node", "shingles", "core", "pivots").mapInPandas(
-        run, "region long, node long, shingles binary, core long, pivot long"), "regions")
-    return placed.drop("pivot"), placed.where("pivot is not null").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-
-
-def _links(members: DataFrame, t: Fraction, region_size: int) -> DataFrame:
-    """Links that connect all similar pairs of each region: (region, node, shingles, core)."""
-    found = []
-    small_enough = members.limit(0)
-    for level in range(LEVELS + 1):
-        sizes = members.groupBy("region").agg(F.count("*").alias("size"), F.sum((F.col("core") < 0).cast("long")).alias("open"))
-        sizes = stored(sizes.where((F.col("size") > region_size) | (F.col("open") == 0)), "region-sizes")
-        small_enough = small_enough.unionByName(members.join(sizes, "region", "left_anti"))
-        sizes = sizes.where("open > 0")  # without open documents all are linked to the pivot already
-        members = members.join(sizes, "region", "left_semi")
-        if sizes.isEmpty():
+            own = [shingle_hashes(text, width, hashes).tobytes() for text in batch["text"]]
+            keep = [xxhash.xxh3_128_digest(s) == p for s, p in zip(own, batch["print"])]
+            yield pd.DataFrame({"node": batch["node"], "shingles": own})[keep]
+
+    texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).cast("binary").alias("text"))
+    return texts.join(nodes.select("node", "print"), "node").mapInPandas(run, "node long, shingles binary").dropDuplicates(["node"])
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, t: Fraction) -> DataFrame:
+    """Those of the (a, b) ``pairs`` whose sets are similar enough. All partners of ``a`` meet its set in one row each."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keep = []
+            for x, y in zip(batch["x"], batch["y"]):
+                x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                keep.append(t.denominator * common >= t.numerator * (len(x) + len(y) - common))
+            yield batch.loc[keep, ["a", "b"]]
+
+    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y").mapInPandas(run, "a long, b long"))
+
+
+def _grouped(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """Add each node's ``group`` under ``links``, and keep the regions in which several groups meet."""
+    groups = connected_components(links).select(F.col("node").alias("_node"), "component")
+    rows = placed.join(groups, F.col("node") == F.col("_node"), "left").select(*_PLACED, F.coalesce("component", "node").alias("group"))
+    mixed = rows.groupBy("pivot").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    return stored(rows.join(mixed.select("pivot", "low"), "pivot"), "regions")
+
+
+_PLACED = ["pivot", "node", "n_shingles"]
+
+
+def _may_be_similar(t: Fraction):
+    """Whether the sizes of two sets allow the similarity."""
+    return F.least("n_shingles", "size") * t.denominator >= F.greatest("n_shingles", "size") * t.numerator
+
+
+def _connect(placed: DataFrame, sets: DataFrame, t: Fraction) -> DataFrame:
+    """Links that connect documents as all their similar pairs do.
+
+    First each document is compared with one other only: of the first documents of its regions,
+    the one that it shares most regions with. Groups of near copies of any size are connected
+    after a few rounds, each with at most one comparison per document, and their regions drop
+    out. When a round finds nothing new, what still meets in a region is compared in full:
+    documents outside the region's largest group with those of other groups.
+    """
+    links = placed.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    tried = links
+    while True:
+        regions = _grouped(placed, links)
+        first = regions.where(F.col("group") == F.col("low")).groupBy("pivot").agg(F.min(F.struct("node", "n_shingles")).alias("first"))
+        offers = (regions.where(F.col("group") != F.col("low")).join(first, "pivot")
+                  .select("node", "n_shingles", F.col("first.node").alias("partner"), F.col("first.n_shingles").alias("size"))
+                  .where(_may_be_similar(t)).groupBy("node", "partner").agg(F.count("*").alias("shared"))
+                  .select("node", "shared", F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b"))
+                  .join(tried, ["a", "b"], "left_anti"))
+        pairs = offers.groupBy("node").agg(F.max(F.struct("shared", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
+        pairs = stored(pairs, "document-pairs")
+        found = stored(_similar(pairs, sets, t), "document-links")
+        if found.isEmpty():
             break
-        if level < LEVELS:
-            members, links = _cut(members, sizes, t, level)
-            found.append(links)
-            continue
-        # Documents that no pivots tell apart: each pair of blocks becomes a region.
-        blocks = F.ceil(F.col("size") * 2 / region_size).cast("long")
-        own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-        pairs = members.join(sizes, "region").withColumn("blocks", blocks).withColumn("own", own).withColumn(
-            "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        small_enough = small_enough.unionByName(pairs.select(
-            F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")).alias("region"), "node", "shingles", "core"))
-    links = map_groups(small_enough, "region", lambda rows: _join_region(rows, t), "a long, b long")
-    for more in found:
-        links = links.union(more)
-    return links
-
-
-def similar_documents(docs: DataFrame, similarity: float, width: int, id_col: str = "doc_id", text_col: str = "text",
-                      region_size: int = REGION_SIZE) -> DataFrame:
+        links, tried = links.union(found), tried.union(pairs)
+    sizes = regions.groupBy("pivot", "group").agg(F.count("*").alias("n")).groupBy("pivot").agg(F.max(F.struct("n", "group")).alias("most"))
+    regions = regions.join(sizes.select("pivot", F.col("most.group").alias("largest")), "pivot")
+    others = regions.where("group != largest").select("pivot", F.col("node").alias("other"), F.col("n_shingles").alias("size"), F.col("group").alias("of"))
+    pairs = (regions.join(others, "pivot").where((F.col("group") != F.col("of")) & _may_be_similar(t))
+             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+    return links.union(_similar(stored(pairs.join(tried, ["a", "b"], "left_anti"), "document-pairs"), sets, t))
+
+
+def similar_documents(docs: DataFrame, similarity: float, width: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose word shingles have a Jaccard similarity of at least ``similarity``.
 
     Returns one row per input row: ``doc_id``, ``n_shingles`` (distinct shingles) and
@@ -219,31 +171,12 @@ def similar_documents(docs: DataFrame, similarity: float, width: int, id_col: st
     by_size = Window.partitionBy("pivot").orderBy("n_shingles", "node")
     gap = F.lag("n_shingles").over(by_size) * t.denominator < F.col("n_shingles") * t.numerator
     placed = placed.withColumn("gap", F.coalesce(gap, F.lit(False)).cast("int")).withColumn("part", F.sum("gap").over(by_size))
-    placed = stored(placed.select("node", F.xxhash64("pivot", "part").alias("pivot")), "pivots")
-    first = placed.groupBy("pivot").agg(
-        F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
-    # Copies share most of their pivots; of pivots with the same documents one is enough.
-    first = first.where("first != last").groupBy("first", "last", "n", "nodes").agg(F.min("pivot").alias("pivot")).select("pivot", "first")
-    touching = stored(placed.join(first, "pivot").select("node", "first", "pivot"), "pivots-met")
-    merged = connected_components(touching.select("node", "first"))
-    regions = merged.union(merged.select(F.col("component").alias("node"), "component").distinct()).withColumnRenamed("component", "region")
-    # Too many documents may hang together by chance: then each pivot keeps its own region.
-    large = regions.groupBy("region").agg(F.count("*").alias("n")).where(F.col("n") > region_size).select("region")
-    apart = regions.join(large, "region").select("node").join(touching, "node").select(F.xxhash64("pivot").alias("region"), "node")
-    regions = regions.join(large, "region", "left_anti").union(apart).groupBy("node").agg(F.collect_set("region").alias("regions"))
-
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for batch in batches:
-            rows = []
-            for node, text, regions in zip(batch["node"], batch["text"], batch["regions"]):
-                own = shingle_hashes(text, width, hashes).tobytes()
-                rows.extend((region, node, own, -1) for region in regions)
-            yield pd.DataFrame(rows, columns=["region", "node", "shingles", "core"])
-
-    members = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).cast("binary").alias("text")).join(
-        regions, "node").select("node", "text", "regions").mapInPandas(sets, "region long, node long, shingles binary, core long")
-    links = _links(stored(members.where("length(shingles) > 0"), "members"), t, region_size)
+    part = Window.partitionBy("pivot", "part")
+    placed = stored(
+        placed.withColumn("first", F.min("node").over(part)).withColumn("last", F.max("node").over(part)).where("first != last")
+        .select(F.xxhash64("pivot", "part").alias("pivot"), "node", "n_shingles"), "regions")
+    wanted = sketches.join(classes, "print").where("doc = node").select("node", "print").join(placed.select("node").distinct(), "node").distinct()
+    links = _connect(placed, stored(_sets(docs, wanted, id_col, text_col, width), "shingle-sets"), t)
     # Rows that repeat an id with another text connect what their texts are linked to.
     repeated = (
         sketches.select("doc", "print").join(classes, "print").groupBy("doc")

@@ -39,11 +39,11 @@ def _documents(seed):
     return [(i * 3 + 1, t) for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize(("percent", "width", "region_size"), [(90, 3, 512), (80, 5, 6)])
-def test_components_equal_those_of_all_pairs(spark, percent, width, region_size):
+@pytest.mark.parametrize(("percent", "width"), [(90, 3), (80, 5)])
+def test_components_equal_those_of_all_pairs(spark, percent, width):
     docs = _documents(percent)
     df = spark.createDataFrame([(d, t, "x", 0) for d, t in docs], "doc_id long, text string, region string, node int")
-    got = similar_documents(df, percent / 100, width, region_size=region_size).collect()
+    got = similar_documents(df, percent / 100, width).collect()
     assert len(got) == len(docs)
     assert {tuple(r) for r in got} == _expected(docs, percent, width)
 
