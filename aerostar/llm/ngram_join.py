@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostar.llm.components import connected_components
-from aerostar.llm.storage import stored
+from aerostar.llm.storage import sent_if_small, stored
 from aerostar.llm.words import WordHashes, shingle_hashes
 
 #: Shingles whose documents are counted, as a multiple of those that a prefix takes: with
@@ -75,7 +75,7 @@ def _sets(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str, width:
             yield pd.DataFrame({"node": batch["node"], "shingles": own})[keep]
 
     texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).cast("binary").alias("text"))
-    return texts.join(nodes.select("node", "print"), "node").mapInPandas(run, "node long, shingles binary").dropDuplicates(["node"])
+    return texts.join(nodes, "node").mapInPandas(run, "node long, shingles binary").dropDuplicates(["node"])
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, t: Fraction) -> DataFrame:
@@ -176,6 +176,8 @@ def similar_documents(docs: DataFrame, similarity: float, width: int, id_col: st
         placed.withColumn("first", F.min("node").over(part)).withColumn("last", F.max("node").over(part)).where("first != last")
         .select(F.xxhash64("pivot", "part").alias("pivot"), "node", "n_shingles"), "regions")
     wanted = sketches.join(classes, "print").where("doc = node").select("node", "print").join(placed.select("node").distinct(), "node").distinct()
+    # Few documents have possible partners; their ids go to the texts, so that other texts aren't moved.
+    wanted = sent_if_small(stored(wanted, "documents-that-meet"))
     links = _connect(placed, stored(_sets(docs, wanted, id_col, text_col, width), "shingle-sets"), t)
     # Rows that repeat an id with another text connect what their texts are linked to.
     repeated = (
