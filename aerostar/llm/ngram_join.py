@@ -110,14 +110,25 @@ def _may_be_similar(t: Fraction):
     return F.least("n_shingles", "size") * t.denominator >= F.greatest("n_shingles", "size") * t.numerator
 
 
+def _fewest_shared(t: Fraction) -> str:
+    """SQL for the regions that two similar sets of ``n_shingles`` and ``size`` have in common at least.
+
+    A prefix leaves out fewer than ``similarity * size`` shingles of its set, always the last in the
+    common order. So both prefixes hold all common shingles but the last few.
+    """
+    p, q = t.numerator, t.denominator
+    overlap = f"(({p}L * (n_shingles + size) + {p + q - 1}L) div {p + q}L)"
+    return f"{overlap} - (({p}L * greatest(n_shingles, size) + {q - 1}L) div {q}L) + 1"
+
+
 def _connect(placed: DataFrame, sets: DataFrame, t: Fraction) -> DataFrame:
     """Links that connect documents as all their similar pairs do.
 
     First each document is compared with one other only: of the first documents of its regions,
     the one that it shares most regions with. Groups of near copies of any size are connected
     after a few rounds, each with at most one comparison per document, and their regions drop
-    out. When a round finds nothing new, what still meets in a region is compared in full:
-    documents outside the region's largest group with those of other groups.
+    out. When a round finds nothing new, documents outside a region's largest group are paired with
+    those of other groups, and the pairs that share enough regions are compared in full.
     """
     links = placed.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     tried = links
@@ -138,8 +149,11 @@ def _connect(placed: DataFrame, sets: DataFrame, t: Fraction) -> DataFrame:
     sizes = regions.groupBy("pivot", "group").agg(F.count("*").alias("n")).groupBy("pivot").agg(F.max(F.struct("n", "group")).alias("most"))
     regions = regions.join(sizes.select("pivot", F.col("most.group").alias("largest")), "pivot")
     others = regions.where("group != largest").select("pivot", F.col("node").alias("other"), F.col("n_shingles").alias("size"), F.col("group").alias("of"))
-    pairs = (regions.join(others, "pivot").where((F.col("group") != F.col("of")) & _may_be_similar(t))
-             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+    # Two documents that are both outside the largest group meet twice in a region; one meeting counts.
+    once = (F.col("group") == F.col("largest")) | (F.col("node") < F.col("other"))
+    pairs = (regions.join(others, "pivot").where((F.col("group") != F.col("of")) & once & _may_be_similar(t))
+             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"), F.expr(_fewest_shared(t)).alias("fewest"))
+             .groupBy("a", "b", "fewest").agg(F.count("*").alias("shared")).where("shared >= fewest").select("a", "b"))
     return links.union(_similar(stored(pairs.join(tried, ["a", "b"], "left_anti"), "document-pairs"), sets, t))
 
 
