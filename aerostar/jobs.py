@@ -601,7 +601,7 @@ def stream_align_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     paths = _stream_paths(spark, tables_dir, "stream-align")
     deliveries.run_align_stream(spark, paths)
-    return deliveries.read_epochs(spark, f"{paths.output}/aligned").select(*staging.ALIGNED_COLUMNS)
+    return deliveries.read_deliveries(spark, paths, "aligned").select(*staging.ALIGNED_COLUMNS)
 
 
 def stream_load_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -610,7 +610,7 @@ def stream_load_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     paths = _stream_paths(spark, tables_dir, "stream-load")
     deliveries.run_load_stream(spark, paths)
-    return deliveries.read_epochs(spark, f"{paths.output}/facts").select(*RESOLVED_COLUMNS)
+    return deliveries.read_deliveries(spark, paths, "facts").select(*RESOLVED_COLUMNS)
 
 
 def stream_passenger_members(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -619,7 +619,7 @@ def stream_passenger_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     paths = _stream_paths(spark, tables_dir, "stream-passengers")
     deliveries.run_load_stream(spark, paths)
-    return deliveries.read_epochs(spark, f"{paths.output}/dim_passenger").select(*PASSENGER.stored_columns)
+    return deliveries.read_members(spark, paths, PASSENGER.table).select(*PASSENGER.stored_columns)
 
 
 def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -628,7 +628,7 @@ def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     paths = _stream_paths(spark, tables_dir, "stream-status")
     deliveries.run_status_counts(spark, paths)
-    return deliveries.summed_counts(spark, f"{paths.output}/status_counts", "status", "flights")
+    return deliveries.status_counts(spark, paths)
 
 
 def stream_hourly_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -637,7 +637,7 @@ def stream_hourly_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     paths = _stream_paths(spark, tables_dir, "stream-hourly")
     deliveries.run_hourly_bookings(spark, paths)
-    return deliveries.summed_counts(spark, f"{paths.output}/hourly_bookings", "window_start", "bookings")
+    return deliveries.hourly_bookings(spark, paths)
 
 
 def stream_late_line_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -646,8 +646,7 @@ def stream_late_line_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     paths = _stream_paths(spark, tables_dir, "stream-late")
     deliveries.run_late_alerts(spark, paths)
-    return deliveries.read_epochs(spark, f"{paths.output}/late_alerts").select(
-        "batch_id", "line_no", "record_id", "departure_datetime", "received_at", "days_late")
+    return deliveries.late_alerts(spark, paths)
 
 
 # Models -----------------------------------------------------------------------------------
