@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerostar.llm.storage import stored
 from aerostar.llm.tokens import encoder
 
 #: Lengths that share one partial sum.
@@ -42,8 +43,9 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     The running sums are taken within spans of lengths and then over the spans, so that
     no task has to see the whole histogram.
     """
-    bars = lengths.groupBy("length").agg(F.count("*").alias("documents")).withColumn(
-        "span", F.floor(F.col("length") / SPAN))
+    # Used twice below; stored, so that the documents are encoded once.
+    bars = stored(lengths.groupBy("length").agg(F.count("*").alias("documents")).withColumn(
+        "span", F.floor(F.col("length") / SPAN)), "length-histogram")
     tokens = F.col("length") * F.col("documents")
     spans = bars.groupBy("span").agg(F.sum("documents").alias("d"), F.sum(tokens).alias("t"))
     above = Window.orderBy(F.desc("span")).rowsBetween(Window.unboundedPreceding, -1)

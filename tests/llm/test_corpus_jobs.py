@@ -46,6 +46,10 @@ def test_histogram_answers_for_any_limit(spark):
     assert [r["tokens_cut"] for r in token_counts.at_limits(table, [4]).collect()] == [15]
 
 
+def test_histogram_of_no_documents_is_empty(spark):
+    assert token_counts.length_histogram(spark.createDataFrame([], "length long")).collect() == []
+
+
 def test_base_rules_of_quality(docs):
     got = {r["doc_id"]: r for r in quality.judge_documents(docs).collect()}
     assert len(got) == len(TEXTS) and not any(r["kept"] for r in got.values())
