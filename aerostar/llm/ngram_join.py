@@ -32,6 +32,9 @@ from aerostar.llm.words import WordHashes, shingle_hashes
 #: Shingles whose documents are counted, as a multiple of those that a prefix takes: with
 #: this many, nearly every original text has enough shingles of its own among them.
 COUNTED = 2.5
+#: Parity sketch of a set: each shingle flips one of 256 bits, kept in four numbers. Two sketches
+#: differ in no more bits than their sets differ in shingles, so they rule out pairs without error.
+SKETCH = ("bits0", "bits1", "bits2", "bits3")
 
 
 def _ratio(similarity: float) -> Fraction:
@@ -43,8 +46,13 @@ def _prefix(size: int, t: Fraction) -> int:
     return size - -(-size * t.numerator // t.denominator) + 1
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """Parity sketch of a set of 64-bit hashes, as four numbers."""
+    return np.packbits(np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256) & 1).view(np.int64)
+
+
 def _sketches(docs: DataFrame, id_col: str, text_col: str, width: int, t: Fraction) -> DataFrame:
-    """Per document: set size, set fingerprint, the shingles of a fixed share of all
+    """Per document: set size, set fingerprint, parity sketch, the shingles of a fixed share of all
     possible hashes (``counted``), and as many others as the prefix may still need."""
     limit = np.uint64(min(1.0, COUNTED * float(1 - t)) * (2**64 - 2**11))
 
@@ -57,11 +65,11 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, width: int, t: Fracti
                 split = int(np.searchsorted(own, limit))
                 more = max(0, _prefix(len(own), t) - split) if len(own) else 0
                 rows.append((doc, len(own), xxhash.xxh3_128_digest(own.tobytes()) if len(own) else None,
-                             own[:split].view(np.int64), own[split : split + more].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc", "n_shingles", "print", "counted", "others"])
+                             own[:split].view(np.int64), own[split : split + more].view(np.int64), *_parities(own)))
+            yield pd.DataFrame(rows, columns=["doc", "n_shingles", "print", "counted", "others", *SKETCH])
 
     return docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("binary").alias("text")).mapInPandas(
-        run, "doc long, n_shingles long, print binary, counted array<long>, others array<long>")
+        run, "doc long, n_shingles long, print binary, counted array<long>, others array<long>, " + ", ".join(f"{b} long" for b in SKETCH))
 
 
 def _sets(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
@@ -102,12 +110,14 @@ def _grouped(placed: DataFrame, links: DataFrame) -> DataFrame:
     return stored(rows.join(mixed.select("pivot", "low"), "pivot"), "regions")
 
 
-_PLACED = ["pivot", "node", "n_shingles"]
+_PLACED = ["pivot", "node", "n_shingles", *SKETCH]
 
 
 def _may_be_similar(t: Fraction):
-    """Whether the sizes of two sets allow the similarity."""
-    return F.least("n_shingles", "size") * t.denominator >= F.greatest("n_shingles", "size") * t.numerator
+    """Whether sizes and parity sketches of a set and of another one (``size``, ``of_bits0`` and so on) allow the similarity."""
+    differing = sum(F.bit_count(F.col(b).bitwiseXOR(F.col(f"of_{b}"))) for b in SKETCH)
+    return (F.least("n_shingles", "size") * t.denominator >= F.greatest("n_shingles", "size") * t.numerator) & (
+        differing * (t.denominator + t.numerator) <= (F.col("n_shingles") + F.col("size")) * (t.denominator - t.numerator))
 
 
 def _fewest_shared(t: Fraction) -> str:
@@ -134,9 +144,10 @@ def _connect(placed: DataFrame, sets: DataFrame, t: Fraction) -> DataFrame:
     tried = links
     while True:
         regions = _grouped(placed, links)
-        first = regions.where(F.col("group") == F.col("low")).groupBy("pivot").agg(F.min(F.struct("node", "n_shingles")).alias("first"))
+        first = regions.where(F.col("group") == F.col("low")).groupBy("pivot").agg(F.min(F.struct("node", "n_shingles", *SKETCH)).alias("first"))
         offers = (regions.where(F.col("group") != F.col("low")).join(first, "pivot")
-                  .select("node", "n_shingles", F.col("first.node").alias("partner"), F.col("first.n_shingles").alias("size"))
+                  .select("node", "n_shingles", *SKETCH, F.col("first.node").alias("partner"), F.col("first.n_shingles").alias("size"),
+                          *(F.col(f"first.{b}").alias(f"of_{b}") for b in SKETCH))
                   .where(_may_be_similar(t)).groupBy("node", "partner").agg(F.count("*").alias("shared"))
                   .select("node", "shared", F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b"))
                   .join(tried, ["a", "b"], "left_anti"))
@@ -148,7 +159,8 @@ def _connect(placed: DataFrame, sets: DataFrame, t: Fraction) -> DataFrame:
         links, tried = links.union(found), tried.union(pairs)
     sizes = regions.groupBy("pivot", "group").agg(F.count("*").alias("n")).groupBy("pivot").agg(F.max(F.struct("n", "group")).alias("most"))
     regions = regions.join(sizes.select("pivot", F.col("most.group").alias("largest")), "pivot")
-    others = regions.where("group != largest").select("pivot", F.col("node").alias("other"), F.col("n_shingles").alias("size"), F.col("group").alias("of"))
+    others = regions.where("group != largest").select("pivot", F.col("node").alias("other"), F.col("n_shingles").alias("size"), F.col("group").alias("of"),
+                                                        *(F.col(b).alias(f"of_{b}") for b in SKETCH))
     # Two documents that are both outside the largest group meet twice in a region; one meeting counts.
     once = (F.col("group") == F.col("largest")) | (F.col("node") < F.col("other"))
     pairs = (regions.join(others, "pivot").where((F.col("group") != F.col("of")) & once & _may_be_similar(t))
@@ -171,16 +183,16 @@ def similar_documents(docs: DataFrame, similarity: float, width: int, id_col: st
         sketches.where("print is not null and doc is not null").groupBy("print").agg(F.min("doc").alias("node")), "copies")
     # One document stands for each set of shingles.
     items = sketches.join(classes, "print").where("doc = node").select(
-        "node", F.xxhash64("print").alias("item"), "n_shingles", F.size("counted").alias("n_counted"), "counted", "others")
+        "node", F.xxhash64("print").alias("item"), "n_shingles", *SKETCH, F.size("counted").alias("n_counted"), "counted", "others")
     counted = items.select("item", F.explode("counted").alias("pivot"))
     shared = counted.groupBy("pivot").agg(F.count("*").alias("documents")).where("documents > 1")
     held = counted.join(shared, "pivot").groupBy("item").agg(F.sort_array(F.collect_list(F.struct("documents", "pivot"))).alias("held"))
     rare = (
         sketches.join(classes, "print").where("doc = node")
-        .select("node", F.xxhash64("print").alias("item"), "n_shingles", F.size("counted").alias("n_counted")).join(held, "item")
+        .select("node", F.xxhash64("print").alias("item"), "n_shingles", *SKETCH, F.size("counted").alias("n_counted")).join(held, "item")
         .withColumn("take", F.expr(f"cast({_exact_prefix(t)} - (n_counted - size(held)) as int)"))
-        .where("take > 0").select("node", "n_shingles", F.explode(F.expr("slice(held, 1, take).pivot")).alias("pivot")))
-    placed = rare.union(items.select("node", "n_shingles", F.explode("others").alias("pivot")))
+        .where("take > 0").select("node", "n_shingles", *SKETCH, F.explode(F.expr("slice(held, 1, take).pivot")).alias("pivot")))
+    placed = rare.union(items.select("node", "n_shingles", *SKETCH, F.explode("others").alias("pivot")))
     # Similar sets have similar sizes: a gap in the sizes around a pivot parts its region.
     by_size = Window.partitionBy("pivot").orderBy("n_shingles", "node")
     gap = F.lag("n_shingles").over(by_size) * t.denominator < F.col("n_shingles") * t.numerator
@@ -188,7 +200,7 @@ def similar_documents(docs: DataFrame, similarity: float, width: int, id_col: st
     part = Window.partitionBy("pivot", "part")
     placed = stored(
         placed.withColumn("first", F.min("node").over(part)).withColumn("last", F.max("node").over(part)).where("first != last")
-        .select(F.xxhash64("pivot", "part").alias("pivot"), "node", "n_shingles"), "regions")
+        .select(F.xxhash64("pivot", "part").alias("pivot"), "node", "n_shingles", *SKETCH), "regions")
     wanted = sketches.join(classes, "print").where("doc = node").select("node", "print").join(placed.select("node").distinct(), "node").distinct()
     # Few documents have possible partners; their ids go to the texts, so that other texts aren't moved.
     wanted = sent_if_small(stored(wanted, "documents-that-meet"))

@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
-from aerostar.llm.ngram_join import similar_documents
+from aerostar.llm.ngram_join import _parities, similar_documents
 
 
 def _shingles(text, width):
@@ -55,3 +56,11 @@ def test_repeated_ids_and_empty_table(spark):
     got = sorted(map(tuple, similar_documents(spark.createDataFrame(rows, schema), 0.9, 3).collect()), key=str)
     assert [r for r in got if r[0] is not None] == [(11, 0, 11), (5, 5, 5), (5, 5, 5), (5, 5, 5), (7, 5, 5), (9, 5, 5)]
     assert similar_documents(spark.createDataFrame([], schema), 0.9, 3).collect() == []
+
+
+def test_parity_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    for size in (0, 1, 40, 3000):
+        common, a, b = (rng.integers(0, 2**63, n).astype(np.uint64) for n in (size, size // 9, 3))
+        x, y = _parities(np.append(common, a)), _parities(np.append(common, b))
+        assert np.bitwise_count(x ^ y).sum() <= len(a) + len(b)
