@@ -1,15 +1,17 @@
 """Toxicity scores from a weighted finite-state pattern grammar.
 
-Small transducers are composed and run over each text:
-
-* *insult*: word stems with weights, learnt from labelled documents;
-* *threat*: verbs of violence, which count only with a target;
-* *target*: words that address or point at a person;
-* *negation* and *reported speech*, which weaken what they govern.
-
-An Aho-Corasick automaton finds the stems and verbs in one pass. Around each find the
-clause is read, and what is scored is the matched clause, not the word alone. A logistic
-curve, fitted on the same labelled documents, turns clause weights into a score from 0 to 1.
+Every word of a clause has a role (target, subject, negation, reported speech, or none) and
+may be a hit: an insult, by word stems learnt from labelled documents, or a threat, by the
+inflected forms of verbs of violence. Small transducers over these symbols rewrite and weight
+the hits by what stands around them:
+
+* *target*: a hit is aimed at somebody named before or after it; a threat with only a subject
+  before it ("she killed the process") is not, and threats count only if they are aimed;
+* *negation* and *reported speech* weaken the hits that follow.
+
+They are composed to one transducer when the module is loaded. An Aho-Corasick automaton finds
+the clauses with hits, and only those are read. A logistic curve, fitted on the same labelled
+documents, turns clause weights into a score from 0 to 1.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import math
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -36,18 +38,23 @@ LEAST_DOCUMENTS, LEAST_EVIDENCE = 4, 25.0
 #: Score from which a document counts as toxic.
 LIMIT = 0.3
 
-THREATS = (
-    "kill", "murder", "hurt", "destroy", "strangle", "töten", "umbringen", "verprügeln",
-    "tuer", "frapper", "étrangler", "matar", "golpear", "destruir")
+#: Verbs of violence: beginnings and the endings that each takes.
+_VERBS = (
+    ("kill murder destroy hurt", "- s ed ing"), ("strangl", "e es ed ing"),
+    ("töt getöt", "e est et en ete eten"), ("umbring", "e st t en"), ("umgebracht", "-"), ("verprügel", "n t st te ten"),
+    ("tu frapp étrangl", "er e es é ée ons ez ent erai era"),
+    ("mat golpe", "ar o as a an é ó aré ará arán ado"), ("destru", "ir ido iré irá yo ye yes yen"))
+THREATS = frozenset(
+    verb + ending.strip("-") for verbs, endings in _VERBS for verb in verbs.split() for ending in endings.split())
 TARGETS = frozenset((
-    "you", "your", "he", "she", "they", "him", "her", "them", "du", "dich", "dir", "ihr", "euch", "sie",
-    "tu", "te", "toi", "vous", "il", "elle", "tú", "ti", "usted", "ustedes", "él", "ella"))
+    "you", "your", "him", "her", "them", "dich", "dir", "ihr", "euch", "sie", "te", "toi", "vous", "ti", "usted", "ustedes"))
+SUBJECTS = frozenset(("he", "she", "they", "du", "tu", "il", "elle", "tú", "él", "ella"))
 NEGATIONS = frozenset(("not", "never", "no", "isn't", "aren't", "nicht", "kein", "keine", "nie", "pas", "jamais", "nunca"))
 REPORTS = frozenset((
     "said", "says", "called", "quoted", "wrote", "sagte", "nannte", "schrieb", "dit", "appelé", "écrit", "dijo", "llamó", "escribió"))
 #: What a clause adds or takes for its context; a threat's weight.
 TARGETED, NEGATED, REPORTED, THREAT = 1.25, 0.5, 0.6, 6.0
-#: Words before a find that a negation may govern.
+#: Words after a negation that it may govern.
 SCOPE = 3
 
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
@@ -64,45 +71,117 @@ class Model:
     curve: tuple[float, ...]
 
 
+@dataclass(frozen=True)
+class Transducer:
+    """Arcs from (state, symbol) to (state, symbol, weight); symbols are pairs (role, hit)."""
+
+    start: int | tuple
+    arcs: dict[tuple, tuple]
+
+    def run(self, symbols: Iterable[tuple[str, str]]) -> Iterator[tuple[tuple[str, str], float]]:
+        state = self.start
+        for symbol in symbols:
+            state, out, weight = self.arcs[state, symbol]
+            yield out, weight
+
+    def then(self, other: Transducer) -> Transducer:
+        """Composition: ``other`` reads what this one writes, and weights multiply."""
+        start = (self.start, other.start)
+        arcs, waiting, seen = {}, [start], {start}
+        while waiting:
+            state = waiting.pop()
+            for symbol in SYMBOLS:
+                mine, between, first = self.arcs[state[0], symbol]
+                its, out, second = other.arcs[state[1], between]
+                arcs[state, symbol] = (mine, its), out, first * second
+                if (mine, its) not in seen:
+                    seen.add((mine, its))
+                    waiting.append((mine, its))
+        return Transducer(start, arcs)
+
+
+ROLES = {
+    **dict.fromkeys(SUBJECTS, "subject"), **dict.fromkeys(TARGETS, "target"), **dict.fromkeys(NEGATIONS, "negation"),
+    **dict.fromkeys(REPORTS, "report")}
+HITS = ("", "insult", "threat", "aimed insult", "aimed threat")
+SYMBOLS = [(role, hit) for role in ("", *dict.fromkeys(ROLES.values())) for hit in HITS]
+
+
+def _transducer(states: int, move: Callable[[int, str], int], write: Callable[[int, str], tuple[str, float]]) -> Transducer:
+    """A transducer whose states follow the roles of words and decide how hits are written and weighted."""
+    return Transducer(0, {
+        (state, (role, hit)): (move(state, role), (role, write(state, hit)[0]), write(state, hit)[1])
+        for state in range(states) for role, hit in SYMBOLS})
+
+
+def _aiming(threats_from: int) -> Transducer:
+    """Hits after a subject (state 1) or a target (state 2) are aimed; threats only from the given state on."""
+
+    def write(state: int, hit: str) -> tuple[str, float]:
+        aimed = hit == "insult" and state >= 1 or hit == "threat" and state >= threats_from
+        return (f"aimed {hit}" if aimed else hit), 1.0
+
+    return _transducer(3, lambda state, role: max(state, {"subject": 1, "target": 2}.get(role, 0)), write)
+
+
+def _weighting(states: int, move: Callable[[int, str], int], weight: float) -> Transducer:
+    """Hits are weighted in every state but the first."""
+    return _transducer(states, move, lambda state, hit: (hit, weight if hit and state else 1.0))
+
+
+NEGATION = _weighting(SCOPE + 1, lambda state, role: SCOPE if role == "negation" else max(state - 1, 0), NEGATED)
+REPORT = _weighting(2, lambda state, role: int(state or role == "report"), REPORTED)
+AIM = _transducer(1, lambda state, role: 0, lambda state, hit: (hit, 0.0 if hit == "threat" else TARGETED if hit.startswith("aimed") else 1.0))
+#: Reads a clause from its end: whom the words after a hit name.
+BACKWARD = _aiming(1)
+#: Reads the result from the start: whom the words before it name, and what weakens or strengthens it.
+FORWARD = _aiming(2).then(NEGATION).then(REPORT).then(AIM)
+
+
 class Grammar:
-    """The composed transducers of a model."""
+    """Finds and weights the hits of a text."""
 
     def __init__(self, stems: dict[str, float]):
+        self.stems = stems
+        self.lengths = sorted({len(stem.rstrip("$")) for stem in stems})
         self.finder = ahocorasick.Automaton()
-        for verb in THREATS:
-            self.finder.add_word(verb, (len(verb), True, THREAT, True))
-        for stem, weight in stems.items():
-            bare = stem.rstrip("$")
-            self.finder.add_word(bare, (len(bare), stem.endswith("$"), weight, False))
+        for word in THREATS | {stem.rstrip("$") for stem in stems}:
+            self.finder.add_word(word, len(word))
         self.finder.make_automaton()
 
+    def hit(self, word: str) -> tuple[str, float]:
+        """Whether a word is a threat or an insult, and its weight."""
+        if word in THREATS:
+            return "threat", THREAT
+        for length in self.lengths:
+            if length > len(word):
+                break
+            if weight := self.stems.get(word[:length]):
+                return "insult", weight
+        weight = self.stems.get(f"{word}$")
+        return ("insult", weight) if weight else ("", 0.0)
+
     def clauses(self, text: str) -> Iterator[tuple[int, int, float]]:
-        """Start, end and weight of each match, weighted by its clause."""
+        """Start, end and weight of each hit, weighted by its clause."""
         ends: list[int] | None = None
         high = -1
-        for last, (length, whole, weight, threat) in self.finder.iter(text):
-            start, end = last - length + 1, last + 1
-            if start and text[start - 1].isalpha() or whole and end < len(text) and text[end].isalpha():
+        for last, length in self.finder.iter(text):
+            start = last - length + 1
+            if start < high or start and text[start - 1].isalpha():
                 continue
             if ends is None:
                 ends = [-1, *(m.start() for m in _CLAUSE_END.finditer(text)), len(text)]
-            if start >= high:  # finds come in the order of the text, so each clause is read once
-                at = bisect_left(ends, start)
-                high = ends[at]
-                words = [(m.start(), m[0]) for m in _WORD.finditer(text, ends[at - 1] + 1, high)]
-                targets = [place for place, word in words if word in TARGETS]
-                reported = next((place for place, word in words if word in REPORTS), high)
-            rest = _WORD.match(text, end, high)  # a stem's ending counts as a word after it
-            if targets and (targets[0] < start or targets[-1] >= end) or rest and rest[0] in TARGETS:
-                weight *= TARGETED
-            elif threat:
+            at = bisect_left(ends, start)  # each clause is read once
+            high = ends[at]
+            words = list(_WORD.finditer(text, ends[at - 1] + 1, high))
+            hits = [self.hit(_LETTERS.match(m[0])[0]) for m in words]
+            if not any(hit for hit, _ in hits):
                 continue
-            before = bisect_left(words, (start,))
-            if any(word in NEGATIONS for _, word in words[max(0, before - SCOPE) : before]):
-                weight *= NEGATED
-            if reported < start:
-                weight *= REPORTED
-            yield start, end, weight
+            symbols = [(ROLES.get(m[0], ""), hit) for m, (hit, _) in zip(words, hits)]
+            symbols = [symbol for symbol, _ in BACKWARD.run(reversed(symbols))][::-1]
+            for m, (hit, own), (_, weight) in zip(words, hits, FORWARD.run(symbols)):
+                if hit and weight:
+                    yield m.start(), m.end(), own * weight
 
     def features(self, text: str | None) -> tuple[float, ...]:
         text = (text or "").lower()
