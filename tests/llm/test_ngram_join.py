@@ -62,5 +62,5 @@ def test_parity_sketches_never_differ_more_than_their_sets():
     rng = np.random.default_rng(3)
     for size in (0, 1, 40, 3000):
         common, a, b = (rng.integers(0, 2**63, n).astype(np.uint64) for n in (size, size // 9, 3))
-        x, y = _parities(np.append(common, a)), _parities(np.append(common, b))
+        x, y = (_parities(np.append(common, own)).view(np.uint64) for own in (a, b))
         assert np.bitwise_count(x ^ y).sum() <= len(a) + len(b)
