@@ -11,6 +11,7 @@ from aerostar.functions import (
     parse_int,
     parse_truncated_int,
     recode_gender,
+    strip_edges,
 )
 
 
@@ -81,3 +82,25 @@ def test_a_number_beyond_doubles_is_null(spark):
 
     rows = spark.createDataFrame([("1e999",), ("-1e999",), ("1e25",)], "x string").select(parse_decimal(F.col("x")).alias("x")).collect()
     assert [r["x"] for r in rows] == [None, None, 1e25]
+
+
+def test_staging_compiles_to_methods_that_the_jvm_compiles(spark):
+    """Methods of over 8000 bytes are interpreted; the cleaning of all fields must be split below that."""
+    from aerostar.plans import staging
+
+    fields = ", ".join(f"{name} string" for name in staging.FLIGHT_FIELDS)
+    rows = spark.createDataFrame([], f"batch_id long, line_no int, received_at timestamp, {fields}")
+    staging.stage_flight_lines(rows)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_edges_of_every_kind_are_stripped(spark):
+    for text, stripped in [("é ", "é"), ("\u3000a b\x1f", "a b"), ("-", "-"), ("a\u00a0", "a"), (" \t", "")]:
+        assert _one(spark, strip_edges, text) == stripped
+
+
+def test_clock_hours_of_the_dash_layout(spark):
+    assert _one(spark, parse_documented, "12-31-2025 12:59 pM") == datetime(2025, 12, 31, 12, 59)
+    assert _one(spark, parse_documented, "1-2-2025 3:04 pm") == datetime(2025, 1, 2, 15, 4)
+    for bad in ["1-2-2025 13:04 PM", "1-2-2025 11:60 AM", "2025-01-02 03:04:00"]:
+        assert _one(spark, parse_documented, bad) is None
