@@ -24,6 +24,8 @@ from aerostar.plans.star import Star
 ATTRIBUTES = ["airline_code", "origin_airport", "destination_airport", "aircraft_type", "cabin_class",
               "sales_channel", "payment_method", "currency"]
 DEPARTURE = ["dep_hour", "dep_weekday", "dep_month"]
+#: Line fields that the models read.
+FIELDS = ["record_id", "departure_datetime", "status", "delay_min", *ATTRIBUTES]
 
 
 def pre_departure_features(accepted: DataFrame) -> DataFrame:

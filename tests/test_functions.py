@@ -104,3 +104,19 @@ def test_clock_hours_of_the_dash_layout(spark):
     assert _one(spark, parse_documented, "1-2-2025 3:04 pm") == datetime(2025, 1, 2, 15, 4)
     for bad in ["1-2-2025 13:04 PM", "1-2-2025 11:60 AM", "2025-01-02 03:04:00"]:
         assert _one(spark, parse_documented, bad) is None
+
+
+def test_lines_are_checked_in_full_but_stored_with_the_fields_in_use(spark):
+    """Made-up lines: the seat of the second is wider than declared, and the first was delivered twice."""
+    from aerostar.plans import staging
+    from aerostar.plans.lines import lines_from_frames
+
+    names = [*staging.LINE_KEY, "received_at", *staging.FLIGHT_FIELDS]
+    line = {f: None for f in names} | {"batch_id": 1, "line_no": 1, "received_at": datetime(2025, 1, 1), "record_id": "7", "status": " ON_TIME "}
+    rows = [line, line, line | {"line_no": 2, "seat": "12345678901"}]
+    schema = "batch_id long, line_no int, received_at timestamp, " + ", ".join(f"{f} string" for f in staging.FLIGHT_FIELDS)
+    flights = spark.createDataFrame([tuple(r[f] for f in names) for r in rows], schema)
+    passengers = spark.createDataFrame([], "batch_id long, line_no int, received_at timestamp, " + ", ".join(f"{f} string" for f in staging.PASSENGER_FIELDS))
+    lines = lines_from_frames(flights, passengers, fields=["status"]).validated
+    assert set(lines.columns) == {"batch_id", "line_no", "received_at", "line_order", "reason", "status"}
+    assert sorted((r["line_no"], r["status"], r["reason"]) for r in lines.collect()) == [(1, "ON_TIME", None), (2, "ON_TIME", "too_long")]
