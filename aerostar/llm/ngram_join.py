@@ -1,13 +1,10 @@
 """Exact self-join of documents by the Jaccard similarity of their word shingles.
 
-Jaccard distance is a metric, so the join can cut the space of shingle sets into regions
-around pivots and look for partners inside regions only.
-
-1. The pivots are single shingles. A set is nearest to the pivots it holds, and of those to
-   the rarest. Two sets within the allowed distance need not have the same nearest pivot, but
-   they must share one of their ``size - needed + 1`` rarest, so that many regions receive
-   a copy of a boundary document. Most shingles belong to one document alone; a document with
-   enough of those has no partner and leaves at once.
+1. The space of all shingles is cut into parts. Sets of a given size that are similar enough
+   differ in so few shingles that, with more parts than that, at least one part holds the same
+   shingles of both. So a document gets one key per part, the hash of its shingles there, and only
+   documents that share a key are compared. A part holds several shingles; texts that merely
+   quote the same passages seldom agree in all of them.
 2. Documents are connected before they are compared in full: see ``_connect``.
 
 Nothing is sampled or capped: every pair of different sets at or above the
@@ -27,11 +24,8 @@ from pyspark.sql import functions as F
 
 from aerostar.llm.components import connected_components
 from aerostar.llm.storage import sent_if_small, stored
-from aerostar.llm.words import WordHashes, shingle_hashes
+from aerostar.llm.words import WordHashes, mixed, shingle_hashes
 
-#: Shingles whose documents are counted, as a multiple of those that a prefix takes: with
-#: this many, nearly every original text has enough shingles of its own among them.
-COUNTED = 2.5
 #: Parity sketch of a set: each shingle flips one of 256 bits, kept in four numbers. Two sketches
 #: differ in no more bits than their sets differ in shingles, so they rule out pairs without error.
 SKETCH = ("bits0", "bits1", "bits2", "bits3")
@@ -41,9 +35,44 @@ def _ratio(similarity: float) -> Fraction:
     return Fraction(str(similarity))
 
 
-def _prefix(size: int, t: Fraction) -> int:
-    """Rarest shingles of which a partner must hold at least one."""
-    return size - -(-size * t.numerator // t.denominator) + 1
+class _Levels:
+    """Ranges of set sizes, each with its number of parts.
+
+    Two similar sets lie in one range or in neighbouring ones; a set that may have partners in the
+    range below gets keys there too.
+    """
+
+    def __init__(self, t: Fraction):
+        p, q = t.numerator, t.denominator
+        starts = [1]
+        while starts[-1] < 1 << 40:
+            starts.append(max(starts[-1] + 1, starts[-1] * q * q // (p * p)))
+        self.p, self.q, self.starts = p, q, np.array(starts)
+        largest = [s - 1 for s in starts[1:]]
+        #: Shingles in which two similar sets that meet in a range differ at most.
+        self.differing = [(q - p) * (size + size * q // p) // (q + p) for size in largest]
+
+    def keys(self, shingles: np.ndarray) -> np.ndarray:
+        """Keys of a set of sorted 64-bit hashes."""
+        size = len(shingles)
+        if not size:
+            return np.empty(0, dtype=np.int64)
+        level = int(np.searchsorted(self.starts, size, side="right")) - 1
+        levels = [level - 1, level] if level and -(-self.p * size // self.q) < self.starts[level] else [level]
+        spread = mixed(shingles)
+        return np.concatenate([self._keys(shingles, spread, at) for at in levels]).view(np.int64)
+
+    def _keys(self, shingles: np.ndarray, spread: np.ndarray, level: int) -> np.ndarray:
+        # Some parts more than needed: a part without shingles, which many sets share, then hardly ever has to count.
+        differing = self.differing[level]
+        parts = differing + 3 + differing // 8
+        place = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+        held, sums = place[first], np.add.reduceat(spread, first)
+        if len(held) <= differing:
+            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), held)
+            held, sums = np.append(held, empty), np.append(sums, np.zeros(len(empty), dtype=np.uint64))
+        return mixed(sums + mixed(held + np.uint64(level << 40)))
 
 
 def _parities(shingles: np.ndarray) -> np.ndarray:
@@ -52,9 +81,8 @@ def _parities(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, id_col: str, text_col: str, width: int, t: Fraction) -> DataFrame:
-    """Per document: set size, set fingerprint, parity sketch, the shingles of a fixed share of all
-    possible hashes (``counted``), and as many others as the prefix may still need."""
-    limit = np.uint64(min(1.0, COUNTED * float(1 - t)) * (2**64 - 2**11))
+    """Per document: set size, set fingerprint, keys and parity sketch."""
+    levels = _Levels(t)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -62,14 +90,11 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, width: int, t: Fracti
             rows = []
             for doc, text in zip(batch["doc"], batch["text"]):
                 own = shingle_hashes(text, width, hashes)
-                split = int(np.searchsorted(own, limit))
-                more = max(0, _prefix(len(own), t) - split) if len(own) else 0
-                rows.append((doc, len(own), xxhash.xxh3_128_digest(own.tobytes()) if len(own) else None,
-                             own[:split].view(np.int64), own[split : split + more].view(np.int64), *_parities(own)))
-            yield pd.DataFrame(rows, columns=["doc", "n_shingles", "print", "counted", "others", *SKETCH])
+                rows.append((doc, len(own), xxhash.xxh3_128_digest(own.tobytes()) if len(own) else None, levels.keys(own), *_parities(own)))
+            yield pd.DataFrame(rows, columns=["doc", "n_shingles", "print", "keys", *SKETCH])
 
     return docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("binary").alias("text")).mapInPandas(
-        run, "doc long, n_shingles long, print binary, counted array<long>, others array<long>, " + ", ".join(f"{b} long" for b in SKETCH))
+        run, "doc long, n_shingles long, print binary, keys array<long>, " + ", ".join(f"{b} long" for b in SKETCH))
 
 
 def _sets(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
@@ -120,28 +145,17 @@ def _may_be_similar(t: Fraction):
         differing * (t.denominator + t.numerator) <= (F.col("n_shingles") + F.col("size")) * (t.denominator - t.numerator))
 
 
-def _fewest_shared(t: Fraction) -> str:
-    """SQL for the regions that two similar sets of ``n_shingles`` and ``size`` have in common at least.
-
-    A prefix leaves out fewer than ``similarity * size`` shingles of its set, always the last in the
-    common order. So both prefixes hold all common shingles but the last few.
-    """
-    p, q = t.numerator, t.denominator
-    overlap = f"(({p}L * (n_shingles + size) + {p + q - 1}L) div {p + q}L)"
-    return f"{overlap} - (({p}L * greatest(n_shingles, size) + {q - 1}L) div {q}L) + 1"
-
-
 def _connect(placed: DataFrame, sets: DataFrame, t: Fraction) -> DataFrame:
     """Links that connect documents as all their similar pairs do.
 
     First each document is compared with one other only: of the first documents of its regions,
     the one that it shares most regions with. Groups of near copies of any size are connected
     after a few rounds, each with at most one comparison per document, and their regions drop
-    out. When a round finds nothing new, documents outside a region's largest group are paired with
-    those of other groups, and the pairs that share enough regions are compared in full.
+    out. When a round finds few new links or none, documents outside a region's largest group are paired with
+    those of other groups, and the pairs that may be similar are compared in full.
     """
     links = placed.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    tried = links
+    tried, linked = links, 0
     while True:
         regions = _grouped(placed, links)
         first = regions.where(F.col("group") == F.col("low")).groupBy("pivot").agg(F.min(F.struct("node", "n_shingles", *SKETCH)).alias("first"))
@@ -154,9 +168,11 @@ def _connect(placed: DataFrame, sets: DataFrame, t: Fraction) -> DataFrame:
         pairs = offers.groupBy("node").agg(F.max(F.struct("shared", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
         pairs = stored(pairs, "document-pairs")
         found = stored(_similar(pairs, sets, t), "document-links")
-        if found.isEmpty():
-            break
         links, tried = links.union(found), tried.union(pairs)
+        new = found.count()
+        linked += new
+        if new * 20 <= linked:
+            break
     sizes = regions.groupBy("pivot", "group").agg(F.count("*").alias("n")).groupBy("pivot").agg(F.max(F.struct("n", "group")).alias("most"))
     regions = regions.join(sizes.select("pivot", F.col("most.group").alias("largest")), "pivot")
     others = regions.where("group != largest").select("pivot", F.col("node").alias("other"), F.col("n_shingles").alias("size"), F.col("group").alias("of"),
@@ -164,8 +180,7 @@ def _connect(placed: DataFrame, sets: DataFrame, t: Fraction) -> DataFrame:
     # Two documents that are both outside the largest group meet twice in a region; one meeting counts.
     once = (F.col("group") == F.col("largest")) | (F.col("node") < F.col("other"))
     pairs = (regions.join(others, "pivot").where((F.col("group") != F.col("of")) & once & _may_be_similar(t))
-             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"), F.expr(_fewest_shared(t)).alias("fewest"))
-             .groupBy("a", "b", "fewest").agg(F.count("*").alias("shared")).where("shared >= fewest").select("a", "b"))
+             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
     return links.union(_similar(stored(pairs.join(tried, ["a", "b"], "left_anti"), "document-pairs"), sets, t))
 
 
@@ -180,27 +195,17 @@ def similar_documents(docs: DataFrame, similarity: float, width: int, id_col: st
     t = _ratio(similarity)
     sketches = stored(_sketches(docs, id_col, text_col, width, t), "sketches")
     classes = stored(
-        sketches.where("print is not null and doc is not null").groupBy("print").agg(F.min("doc").alias("node")), "copies")
+        sketches.where("print is not null and doc is not null").groupBy("print").agg(F.min("doc").alias("node"), F.count("*").alias("copies")), "copies")
     # One document stands for each set of shingles.
-    items = sketches.join(classes, "print").where("doc = node").select(
-        "node", F.xxhash64("print").alias("item"), "n_shingles", *SKETCH, F.size("counted").alias("n_counted"), "counted", "others")
-    counted = items.select("item", F.explode("counted").alias("pivot"))
-    shared = counted.groupBy("pivot").agg(F.count("*").alias("documents")).where("documents > 1")
-    held = counted.join(shared, "pivot").groupBy("item").agg(F.sort_array(F.collect_list(F.struct("documents", "pivot"))).alias("held"))
-    rare = (
-        sketches.join(classes, "print").where("doc = node")
-        .select("node", F.xxhash64("print").alias("item"), "n_shingles", *SKETCH, F.size("counted").alias("n_counted")).join(held, "item")
-        .withColumn("take", F.expr(f"cast({_exact_prefix(t)} - (n_counted - size(held)) as int)"))
-        .where("take > 0").select("node", "n_shingles", *SKETCH, F.explode(F.expr("slice(held, 1, take).pivot")).alias("pivot")))
-    placed = rare.union(items.select("node", "n_shingles", *SKETCH, F.explode("others").alias("pivot")))
-    # Similar sets have similar sizes: a gap in the sizes around a pivot parts its region.
-    by_size = Window.partitionBy("pivot").orderBy("n_shingles", "node")
-    gap = F.lag("n_shingles").over(by_size) * t.denominator < F.col("n_shingles") * t.numerator
-    placed = placed.withColumn("gap", F.coalesce(gap, F.lit(False)).cast("int")).withColumn("part", F.sum("gap").over(by_size))
-    part = Window.partitionBy("pivot", "part")
-    placed = stored(
-        placed.withColumn("first", F.min("node").over(part)).withColumn("last", F.max("node").over(part)).where("first != last")
-        .select(F.xxhash64("pivot", "part").alias("pivot"), "node", "n_shingles", *SKETCH), "regions")
+    copied = sent_if_small(classes.where("copies > 1").select("print", "node"))
+    items = sketches.where("print is not null and doc is not null").join(copied, "print", "left").where("node is null or doc = node").select(
+        F.col("doc").alias("node"), F.xxhash64("print").alias("item"), "n_shingles", *SKETCH, "keys")
+    # Most keys belong to one document only, so what documents are compared by follows once those are gone.
+    key = Window.partitionBy("pivot")
+    met = stored(
+        items.select("item", F.explode("keys").alias("pivot")).withColumn("first", F.min("item").over(key)).withColumn("last", F.max("item").over(key))
+        .where("first != last").select("pivot", "item"), "documents-keyed")
+    placed = stored(met.join(items.drop("keys").dropDuplicates(["item"]), "item").select(*_PLACED), "regions")
     wanted = sketches.join(classes, "print").where("doc = node").select("node", "print").join(placed.select("node").distinct(), "node").distinct()
     # Few documents have possible partners; their ids go to the texts, so that other texts aren't moved.
     wanted = sent_if_small(stored(wanted, "documents-that-meet"))
@@ -214,8 +219,3 @@ def similar_documents(docs: DataFrame, similarity: float, width: int, id_col: st
     classes = classes.join(found, "node", "left").select("print", F.coalesce("component", "node").alias("of_print"))
     rows = sketches.select("doc", "n_shingles", "print").join(classes, "print", "left")
     return rows.select(F.col("doc").alias("doc_id"), "n_shingles", F.coalesce("of_print", "doc").alias("component_id"))
-
-
-def _exact_prefix(t: Fraction) -> str:
-    """SQL for the length of the prefix, in whole numbers."""
-    return f"(n_shingles - (n_shingles * {t.numerator}L + {t.denominator - 1}L) div {t.denominator}L + 1)"

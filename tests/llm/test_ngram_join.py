@@ -1,9 +1,10 @@
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
 
-from aerostar.llm.ngram_join import _parities, similar_documents
+from aerostar.llm.ngram_join import _Levels, _parities, similar_documents
 
 
 def _shingles(text, width):
@@ -64,3 +65,19 @@ def test_parity_sketches_never_differ_more_than_their_sets():
         common, a, b = (rng.integers(0, 2**63, n).astype(np.uint64) for n in (size, size // 9, 3))
         x, y = (_parities(np.append(common, own)).view(np.uint64) for own in (a, b))
         assert np.bitwise_count(x ^ y).sum() <= len(a) + len(b)
+
+
+@pytest.mark.parametrize("percent", [90, 80])
+def test_similar_sets_share_a_key_and_quoted_passages_hardly_any(percent):
+    rng = np.random.default_rng(percent)
+    levels, quoted, every = _Levels(Fraction(percent, 100)), 0, 0
+    for size in (1, 2, 5, 9, 10, 11, 40, 41, 300, 2000):
+        for _ in range(20):
+            common, own, other = (np.unique(rng.integers(0, 2**64, n, dtype=np.uint64)) for n in (size, size // 3, size))
+            spare = size * (100 - percent) // percent  # as many others as a similar pair may have
+            cut = rng.integers(0, spare + 1)
+            a, b = np.append(common, own[:cut]), np.append(common, other[: spare - cut])
+            assert np.intersect1d(levels.keys(np.sort(a)), levels.keys(np.sort(b))).size
+            x, y = (levels.keys(np.sort(s)) for s in (np.append(common, own), np.append(common[: size // 3], other)))
+            quoted, every = quoted + np.intersect1d(x, y).size, every + len(x)
+    assert quoted < every / 50
