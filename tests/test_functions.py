@@ -120,3 +120,11 @@ def test_lines_are_checked_in_full_but_stored_with_the_fields_in_use(spark):
     lines = lines_from_frames(flights, passengers, fields=["status"]).validated
     assert set(lines.columns) == {"batch_id", "line_no", "received_at", "line_order", "reason", "status"}
     assert sorted((r["line_no"], r["status"], r["reason"]) for r in lines.collect()) == [(1, "ON_TIME", None), (2, "ON_TIME", "too_long")]
+
+
+def test_copies_of_lines_are_dropped_without_aggregating_rows(spark, small_dir):
+    """Sorting whole rows to aggregate them took most of the time of large deliveries."""
+    rows = spark.read.parquet(f"{small_dir}/flight_rows.parquet")
+    lines = staging.distinct_lines(rows.union(rows))
+    assert lines.count() == rows.select("batch_id", "line_no").distinct().count()
+    assert "SortAggregate" not in lines._jdf.queryExecution().executedPlan().toString()
